@@ -80,14 +80,14 @@ _DAYTEXT = r"^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{4})$"
 
 
 def wallclock(text) -> Column:
-    """Parse 'M/D/YYYY H:MM' into a TIMESTAMP_NTZ; NULL unless the form and date are valid."""
+    """Parse 'M/D/YYYY H:MM' as a wall-clock time (taken as UTC); NULL unless form and date are valid."""
     t = _col(text)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, _WALLCLOCK, i).cast("int")
 
     ok = t.rlike(_WALLCLOCK)
-    return F.when(ok, F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)))
+    return F.when(ok, F.try_make_timestamp(part(3), part(1), part(2), part(4), part(5), F.lit(0), F.lit("UTC")))
 
 
 def wallclock_hour(text) -> Column:
