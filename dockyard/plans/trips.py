@@ -389,3 +389,35 @@ SELECT trip_id, problem, s AS start_time, e AS end_time, duration FROM p WHERE p
 """
 
 TRIPS_DEDUP_DUCKDB = f"SELECT * FROM {_DUCK_TRIPS}"
+
+
+# ---------------------------------------------------------------------------
+# Sketch-based summaries (bounded memory per group)
+# ---------------------------------------------------------------------------
+
+
+def approx_distinct_bikes(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate number of distinct bikes leaving each start station (HyperLogLog++)."""
+    t = tables.trips(spark, tables_dir).where(F.col("start_station").isNotNull())
+    return t.groupBy(F.col("start_station").alias("station")).agg(
+        F.approx_count_distinct("bike", rsd).alias("bikes")
+    )
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per subscription (NULL is a group).
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group and returns values
+    that occur in the group, with rank error about n / accuracy.
+    """
+    t = distinct_trips(tables.trips(spark, tables_dir).select("trip_id", "subscription", "duration")).where(
+        F.col("duration").isNotNull()
+    )
+    q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)
+    return t.groupBy("subscription").agg(F.count(F.lit(1)).alias("trips"), q.alias("q")).select(
+        "subscription",
+        "trips",
+        F.col("q")[0].alias("p50"),
+        F.col("q")[1].alias("p90"),
+        F.col("q")[2].alias("p99"),
+    )
