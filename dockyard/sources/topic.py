@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockyard.operators.evaluate import with_columns_once
+
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
@@ -25,26 +27,30 @@ def _payload(value: Column) -> Column:
 
 def parse_metric_messages(messages: DataFrame) -> DataFrame:
     """Add ``valid``, ``event_time`` (instant), ``event_micros`` and ``metric`` (int)."""
-    doc = _payload(F.col("value"))
-    et = F.try_variant_get(doc, "$.event_time", "variant")
-    mv = F.try_variant_get(doc, "$.value", "variant")
-    metric = F.try_variant_get(doc, "$.value", "int")
+    parsed = with_columns_once(messages, {"_doc": _payload(F.col("value"))})
+    doc = F.col("_doc")
+    fields = with_columns_once(
+        parsed,
+        {
+            "_et_type": F.schema_of_variant(F.try_variant_get(doc, "$.event_time", "variant")),
+            "_mv_type": F.schema_of_variant(F.try_variant_get(doc, "$.value", "variant")),
+            "_metric": F.try_variant_get(doc, "$.value", "int"),
+            "_seconds": F.try_variant_get(doc, "$.event_time", "decimal(24,6)"),
+        },
+    )
     valid = (
-        F.col("value").isNotNull()
-        & doc.isNotNull()
-        & F.schema_of_variant(doc).startswith("OBJECT")
-        & F.coalesce(F.schema_of_variant(et).rlike(_NUMERIC), F.lit(False))
-        & F.coalesce(F.schema_of_variant(mv).rlike(_INTEGER), F.lit(False))
-        & metric.between(0, 100)
+        F.coalesce(F.col("_et_type").rlike(_NUMERIC), F.lit(False))
+        & F.coalesce(F.col("_mv_type").rlike(_INTEGER), F.lit(False))
+        & F.coalesce(F.col("_metric").between(0, 100), F.lit(False))
     )
-    seconds = F.try_variant_get(doc, "$.event_time", "decimal(24,6)")
-    micros = (seconds * 1_000_000).cast("long")
-    return messages.select(
-        "*",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, micros).alias("event_micros"),
-        F.when(valid, F.timestamp_micros(micros)).alias("event_time"),
-        F.when(valid, metric).alias("metric"),
+    micros = (F.col("_seconds") * 1_000_000).cast("long")
+    out = fields.withColumn("valid", valid)
+    return out.select(
+        *messages.columns,
+        "valid",
+        F.when(F.col("valid"), micros).alias("event_micros"),
+        F.when(F.col("valid"), F.timestamp_micros(micros)).alias("event_time"),
+        F.when(F.col("valid"), F.col("_metric")).alias("metric"),
     )
 
 
