@@ -33,6 +33,17 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _chunk_window(key: Sequence[str], order: Sequence[str]) -> Window:
+    return Window.partitionBy(*key, _B).orderBy(*order)
+
+
+def _with_chunk_ends(data: DataFrame, w: Window) -> DataFrame:
+    """Flag the first and last row of every (key, bucket) chunk."""
+    return data.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
+        "_last", F.lead(F.lit(1)).over(w).isNull()
+    )
+
+
 def neighbours(
     df: DataFrame,
     key: Sequence[str],
@@ -47,30 +58,29 @@ def neighbours(
     rows within a key distinct for a deterministic result.
     """
     key = list(key)
-    data = _keyed(df, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*order)
-    pos = F.row_number().over(w)
-    cnt = F.count(F.lit(1)).over(Window.partitionBy(*key, _B))
-    data = data.withColumn("_pos", pos).withColumn("_cnt", cnt)
+    w = _chunk_window(key, order)
+    data = _with_chunk_ends(_keyed(df, bucket), w)
     for c in prev_cols:
         data = data.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for c in next_cols:
         data = data.withColumn(f"_lead_{c}", F.lead(c).over(w))
 
-    ordkey = _order_struct(order)
-    edges = data.groupBy(*key, _B).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in prev_cols] or [F.lit(1).alias("_")]), ordkey).alias("_tail"),
-        F.min_by(F.struct(*[F.col(c).alias(c) for c in next_cols] or [F.lit(1).alias("_")]), ordkey).alias("_head"),
+    tail = F.struct(*[F.col(c).alias(c) for c in prev_cols] or [F.lit(1).alias("_")])
+    head = F.struct(*[F.col(c).alias(c) for c in next_cols] or [F.lit(1).alias("_")])
+    edges = (
+        data.where(F.col("_first") | F.col("_last"))
+        .groupBy(*key, _B)
+        .agg(
+            F.first(F.when(F.col("_last"), tail), ignorenulls=True).alias("_tail"),
+            F.first(F.when(F.col("_first"), head), ignorenulls=True).alias("_head"),
+        )
     )
     wk = Window.partitionBy(*key).orderBy(_B)
     edges = edges.select(
-        *key,
-        _B,
-        F.lag("_tail").over(wk).alias("_prev_tail"),
-        F.lead("_head").over(wk).alias("_next_head"),
+        *key, _B, F.lag("_tail").over(wk).alias("_prev_tail"), F.lead("_head").over(wk).alias("_next_head")
     )
     out = data.join(edges, key + [_B], "left")
-    first, last = F.col("_pos") == 1, F.col("_pos") == F.col("_cnt")
+    first, last = F.col("_first"), F.col("_last")
     cols = [F.col(c) for c in df.columns]
     for c in prev_cols:
         cols.append(F.when(first, F.col(f"_prev_tail.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}"))
@@ -86,13 +96,11 @@ def last_marker(
 ) -> DataFrame:
     """Add ``out`` = the last non-NULL ``marker`` at or before each row, per key."""
     key = list(key)
-    data = _keyed(df, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.withColumn("_in", F.last(marker, ignorenulls=True).over(w))
-    ranked = F.when(F.col(marker).isNotNull(), _order_struct(order))
-    edges = data.groupBy(*key, _B).agg(F.max_by(F.col(marker), ranked).alias("_m"))
+    w = _chunk_window(key, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = _with_chunk_ends(_keyed(df, bucket), w).withColumn("_in", F.last(marker, ignorenulls=True).over(upto))
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.select(*key, _B, F.last("_m", ignorenulls=True).over(wk).alias("_carry"))
+    edges = data.where("_last").select(*key, _B, F.last("_in", ignorenulls=True).over(wk).alias("_carry"))
     res = data.join(edges, key + [_B], "left")
     return res.select(*[F.col(c) for c in df.columns], F.coalesce("_in", "_carry").alias(out))
 
@@ -102,13 +110,13 @@ def prior_max(
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over all rows strictly before each row, per key."""
     key = list(key)
-    data = _keyed(df, bucket)
-    w = Window.partitionBy(*key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    data = data.withColumn("_in", F.max(value).over(w))
-    chunk = data.groupBy(*key, _B).agg(F.max(value).alias("_m"))
+    w = _chunk_window(key, order)
+    data = _with_chunk_ends(_keyed(df, bucket), w)
+    data = data.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    data = data.withColumn("_upto", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    chunk = chunk.select(*key, _B, F.max("_m").over(wk).alias("_carry"))
-    res = data.join(chunk, key + [_B], "left")
+    edges = data.where("_last").select(*key, _B, F.max("_upto").over(wk).alias("_carry"))
+    res = data.join(edges, key + [_B], "left")
     both = F.greatest(F.col("_in"), F.col("_carry"))
     return res.select(*[F.col(c) for c in df.columns], both.alias(out))
 
