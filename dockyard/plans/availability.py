@@ -247,18 +247,28 @@ def hourly_availability_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_availability_all_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Year-long profile: distinct readings by landmark (as stored) and UTC hour."""
+    """Year-long profile: distinct readings by landmark (as stored) and UTC hour.
+
+    Readings are first reduced to one row per (landmark, hour, station), so the distinct
+    station count is a plain count of those rows rather than a distinct aggregate that
+    would multiply the rows entering the shuffle.
+    """
     status = tables.station_status(spark, tables_dir).where(F.col("time").isNotNull()).dropDuplicates()
     st = tables.stations(spark, tables_dir).select("station_id", "landmark")
-    return (
+    per_station = (
         status.join(st, "station_id")
-        .groupBy("landmark", tp.utc_hour("time").alias("hour"))
+        .groupBy("landmark", tp.utc_hour("time").alias("hour"), "station_id")
         .agg(
-            F.countDistinct("station_id").alias("stations"),
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("bikes_available").alias("avg_bikes"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("bikes_available").alias("bikes"),
+            F.count("bikes_available").alias("known"),
         )
     )
+    return per_station.groupBy("landmark", "hour").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum("n").alias("readings"),
+        F.try_divide(F.sum("bikes"), F.sum("known")).cast("double").alias("avg_bikes"),
+    )
 
 
 def hourly_availability_by_weekday(spark: SparkSession, tables_dir: str, landmark: str = LANDMARK) -> DataFrame:

@@ -1,6 +1,8 @@
 """Hit rates and Monte Carlo estimates over table rows.
 
-A hit rate is ``scale * hits / n`` for a predicate over a table. Random points are
+A hit rate is ``scale * hits / n`` for a predicate over a table. ``partitions`` is a
+parallelism floor: small inputs are spread over that many tasks, large inputs keep
+the split of their scan. Random points are
 either reproducible (drawn from a hash of the row id, see
 :mod:`dockyard.functions.draws`) or plain ``rand()`` draws when only the
 statistics matter. Both are single-pass global aggregates: each task sums its
@@ -38,9 +40,16 @@ def uniform_points(ids: DataFrame, id_col: str = "id") -> DataFrame:
     )
 
 
-def _trip_ids(spark: SparkSession, tables_dir: str, partitions: int) -> DataFrame:
+def at_least_partitions(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread ``df`` over at least ``partitions`` tasks; larger inputs keep their own split."""
+    if partitions and df.rdd.getNumPartitions() < partitions:
+        return df.repartition(partitions)
+    return df
+
+
+def _trip_ids(spark: SparkSession, tables_dir: str, partitions: int | None) -> DataFrame:
     ids = distinct_trips(tables.trips(spark, tables_dir).select("trip_id"))
-    return ids.repartition(partitions, "trip_id")
+    return at_least_partitions(ids, partitions)
 
 
 def uniform_columns(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
@@ -56,7 +65,7 @@ def sampled_hit_rate(spark: SparkSession, tables_dir: str, partitions: int = 2,
 
 def pi_estimate(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
     """Monte Carlo pi: one random point per status reading, four times the disc share."""
-    rows = tables.station_status(spark, tables_dir).select(F.lit(1).alias("_")).repartition(partitions)
+    rows = at_least_partitions(tables.station_status(spark, tables_dir).select(F.lit(1).alias("_")), partitions)
     pts = rows.select(draws.random_signed_unit().alias("x"), draws.random_signed_unit().alias("y"))
     return hit_rate_frame(pts, unit_disc(F.col("x"), F.col("y")), 4.0)
 
