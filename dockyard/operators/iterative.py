@@ -28,12 +28,15 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 1000,
-    checkpoint_every: int = 10,
+    steps_per_check: int = 4,
 ) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, weight)`` and nodes ``(id)``.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u) + dangling mass / N).
-    Iterates until the L1 change of the rank vector is below ``tol``.
+    Because ranks sum to one, the teleport and dangling terms together equal
+    ``(1 - sum_v d * flow(v)) / N``, a sum over the node-sized state computed inside the
+    plan; so ``steps_per_check`` rounds run as one job, after which the state is
+    checkpointed and the L1 change of the last round is compared with ``tol``.
     """
     n = nodes.count()
     if n == 0:
@@ -42,36 +45,33 @@ def weighted_pagerank(
     trans = cut_lineage(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
     )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    base = cut_lineage(
-        nodes.join(has_out, "id", "left").select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    )
-    ranks = cut_lineage(base.withColumn("rank", F.lit(1.0 / n)))
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
-        contrib = (
+    ids = cut_lineage(nodes.select("id"))
+    everything = Window.partitionBy(F.lit(0))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        flow = (
             trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        new = base.join(contrib, "id", "left").select(
-            "id",
-            "dangling",
-            (F.lit((1 - damping) / n) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias(
-                "rank"
-            ),
-        )
-        new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        stats = (
-            new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"), F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"))
-            .first()
-        )
-        ranks = new
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        moved = ids.join(flow, "id", "left").select("id", (damping * F.coalesce("c", F.lit(0.0))).alias("c"))
+        spread = (1.0 - F.sum("c").over(everything)) / n
+        return moved.select("id", (F.col("c") + spread).alias("rank"))
+
+    ranks = cut_lineage(ids.withColumn("rank", F.lit(1.0 / n)))
+    done = 0
+    while done < max_iter:
+        current = ranks
+        for _ in range(steps_per_check - 1):
+            current = step(current)
+        last = step(current).join(current.select("id", F.col("rank").alias("_before")), "id")
+        checked = cut_lineage(last)
+        done += steps_per_check
+        delta = checked.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0]
+        ranks = checked.select("id", "rank")
+        if delta is not None and delta < tol:
             break
-    return ranks.select("id", "rank")
+    return ranks
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 5) -> DataFrame:
