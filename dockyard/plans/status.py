@@ -353,3 +353,49 @@ SELECT s.station_id, b.day, s.name, coalesce(b.departures, 0) AS departures, coa
        b.avg_bikes
 FROM stations s JOIN b ON s.station_id = b.station_id WHERE b.day IS NOT NULL
 """
+
+
+def station_dock_utilisation(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 3600) -> DataFrame:
+    """Time-weighted share of time each station spent empty, full or in between.
+
+    Distinct readings with known station, time and bikes hold until the station's next
+    reading, for at most ``max_gap_seconds`` (a longer silence is not evidence of the
+    state). A reading is empty when no bike is available and full when no dock is free.
+    """
+    seq = neighbours(
+        _sequenced_readings(spark, tables_dir),
+        key=["station_id"],
+        order=_ORDER,
+        bucket=tp.utc_date("time"),
+        next_cols=["time"],
+    )
+    span = F.least(
+        (F.unix_micros("next_time") - F.unix_micros("time")) / 1_000_000.0, F.lit(float(max_gap_seconds))
+    )
+    held = seq.where(F.col("has_next")).withColumn("_s", span)
+    empty = F.col("bikes_available") == 0
+    full = F.coalesce(F.col("docks_available") == 0, F.lit(False))
+    per = held.groupBy("station_id").agg(
+        F.sum("_s").alias("observed_seconds"),
+        F.sum(F.when(empty, F.col("_s")).otherwise(0.0)).alias("_e"),
+        F.sum(F.when(full & ~empty, F.col("_s")).otherwise(0.0)).alias("_f"),
+    )
+    return per.select(
+        "station_id",
+        "observed_seconds",
+        F.try_divide(F.col("_e"), F.col("observed_seconds")).alias("empty_share"),
+        F.try_divide(F.col("_f"), F.col("observed_seconds")).alias("full_share"),
+    )
+
+
+STATION_DOCK_UTILISATION_DUCKDB = (
+    _DUCK_SEQ
+    + """
+SELECT station_id, sum(least(epoch(next_time) - epoch(time), 3600)) AS observed_seconds,
+       sum(CASE WHEN bikes_available = 0 THEN least(epoch(next_time) - epoch(time), 3600) ELSE 0 END)
+         / sum(least(epoch(next_time) - epoch(time), 3600)) AS empty_share,
+       sum(CASE WHEN bikes_available <> 0 AND docks_available = 0 THEN least(epoch(next_time) - epoch(time), 3600) ELSE 0 END)
+         / sum(least(epoch(next_time) - epoch(time), 3600)) AS full_share
+FROM s WHERE next_time IS NOT NULL GROUP BY station_id
+"""
+)

@@ -421,3 +421,42 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def station_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips started and ended per station name and hour of day (distinct trips).
+
+    Departures count at the start station and the start text's hour; arrivals at the end
+    station and the end text's hour. Null names and unparseable times are left out.
+    """
+    t = distinct_trips(
+        tables.trips(spark, tables_dir).select("trip_id", "start_station", "start_date", "end_station", "end_date")
+    )
+    moves = t.select(
+        explode_rows(
+            ["station", "hour", "dep", "arr"],
+            [
+                [F.col("start_station"), tp.wallclock_hour("start_date"), F.lit(1), F.lit(0)],
+                [F.col("end_station"), tp.wallclock_hour("end_date"), F.lit(0), F.lit(1)],
+            ],
+        )
+    ).where(F.col("station").isNotNull() & F.col("hour").isNotNull())
+    return moves.groupBy("station", "hour").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")
+    )
+
+
+STATION_HOURLY_DEMAND_DUCKDB = f"""
+WITH t AS (SELECT * FROM {_DUCK_TRIPS}),
+m AS (
+  SELECT start_station AS station,
+         CASE WHEN regexp_matches(start_date, {_DUCK_WALL}) THEN CAST(regexp_extract(start_date, {_DUCK_WALL}, 4) AS INTEGER) END AS hour,
+         1 AS dep, 0 AS arr FROM t
+  UNION ALL
+  SELECT end_station,
+         CASE WHEN regexp_matches(end_date, {_DUCK_WALL}) THEN CAST(regexp_extract(end_date, {_DUCK_WALL}, 4) AS INTEGER) END,
+         0, 1 FROM t
+)
+SELECT station, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
+FROM m WHERE station IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2
+"""
