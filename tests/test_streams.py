@@ -94,3 +94,24 @@ def test_metric_feed_laws(spark, sf0001):
     assert all(a.event_time <= b.event_time for a, b in zip(by_tick, by_tick[1:]))
     assert all(0 <= r.value <= 100 for r in sent)
     assert all(json.loads(bytes(r.message)) == {"event_time": r.event_time, "value": r.value} for r in sent)
+
+
+def test_envelope_files_ingested_once_across_restarts(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    root, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def drop(name, body):
+        with open(os.path.join(land, name), "w", encoding="utf-8") as f:
+            f.write(body)
+
+    drop("a.json", '{"DATA": [{"complex_id": "A1", "units": 3}, {"complex_id": "A2"}]}')
+    drop("b.json", '{"DATA": [')
+    feeds.ingest_envelopes(feeds.envelope_file_stream(spark, land), root, ck)
+    drop("c.json", '{"DATA": [{"complex_id": "C1"}]}')
+    feeds.ingest_envelopes(feeds.envelope_file_stream(spark, land), root, ck)
+    feeds.ingest_envelopes(feeds.envelope_file_stream(spark, land), root, ck)
+    recs = spark.read.parquet(os.path.join(root, "records")).collect()
+    assert sorted((os.path.basename(r.source), r.seq) for r in recs) == [("a.json", 1), ("a.json", 2), ("c.json", 1)]
+    bad = spark.read.parquet(os.path.join(root, "quarantine")).collect()
+    assert [(os.path.basename(r.path), r.reason) for r in bad] == [("b.json", "invalid_json")]
