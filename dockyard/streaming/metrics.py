@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockyard.plans.metrics import sessions
 from dockyard.session import work_folder
 from dockyard.sources.topic import parse_metric_messages
 from dockyard.streaming import io
@@ -54,6 +55,26 @@ def metric_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return io.read_batches(spark, f"{root}/events", StructType.fromDDL(EVENT_DDL)).drop("batch_id")
 
 
+def metric_session_windows(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Activity sessions per topic partition from the topic read as a stream.
+
+    The stream lands valid events in a table exactly once (restartable); sessions are
+    then derived from that table, so a late message that bridges two sessions merges
+    them, which an emitted-once streaming session window could not undo.
+    """
+    root = work_folder(spark, "metric_sessions")
+    ingest_metrics(io.table_stream(spark, tables_dir, "topic_messages"), root, f"{root}/_checkpoint")
+    events = io.read_batches(spark, f"{root}/events", StructType.fromDDL(EVENT_DDL)).drop("batch_id")
+    valid = events.select(
+        "partition",
+        "offset",
+        "event_time",
+        F.unix_micros("event_time").alias("event_micros"),
+        F.col("value").alias("metric"),
+    )
+    return sessions(valid.dropDuplicates(["partition", "offset"]), gap_seconds)
+
+
 def _valid_stream(messages: DataFrame) -> DataFrame:
     return parse_metric_messages(messages).where("valid").select("partition", "offset", "event_time", "metric")
 
