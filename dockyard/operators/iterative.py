@@ -124,7 +124,8 @@ def lloyd_kmeans(points: DataFrame, centers: list[tuple[float, float]], max_iter
         now = cut_lineage(now)
         changed = 1 if assigned is None else now.where(F.col("cluster") != F.col("_prev")).count()
         assigned = now.select("id", "x", "y", "cluster")
-        means = {r["cluster"]: (r["mx"], r["my"]) for r in assigned.groupBy("cluster").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
+        centroids = assigned.groupBy("cluster").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"))
+        means = {r["cluster"]: (r["mx"], r["my"]) for r in centroids.collect()}
         new_centers = [means.get(j, centers[j]) for j in range(k)]
         if changed == 0:
             break
