@@ -25,8 +25,14 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def _keyed(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
+def _keyed(df: DataFrame, bucket: Column | None) -> DataFrame:
+    """Attach the bucket column; ``None`` reuses a ``_bucket`` column kept by an earlier step."""
+    return df if bucket is None else df.withColumn(_B, bucket)
+
+
+def _kept(df: DataFrame, keep_bucket: bool) -> list[Column]:
+    cols = [F.col(c) for c in df.columns if c != _B]
+    return cols + [F.col(_B)] if keep_bucket else cols
 
 
 def _order_struct(order: Sequence[str]) -> Column:
@@ -51,11 +57,14 @@ def neighbours(
     bucket: Column,
     prev_cols: Sequence[str] = (),
     next_cols: Sequence[str] = (),
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` / ``next_<c>`` and ``has_prev`` / ``has_next`` along ``order`` per ``key``.
 
     Ordering is ascending with NULLs first, as in ``orderBy``; ``order`` should make
-    rows within a key distinct for a deterministic result.
+    rows within a key distinct for a deterministic result. With ``keep_bucket`` the
+    ``_bucket`` column stays in the output, so a following bucketed step (called with
+    ``bucket=None``) reuses the existing partitioning instead of shuffling again.
     """
     key = list(key)
     w = _chunk_window(key, order)
@@ -81,7 +90,7 @@ def neighbours(
     )
     out = data.join(edges, key + [_B], "left")
     first, last = F.col("_first"), F.col("_last")
-    cols = [F.col(c) for c in df.columns]
+    cols = _kept(df, keep_bucket)
     for c in prev_cols:
         cols.append(F.when(first, F.col(f"_prev_tail.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}"))
     for c in next_cols:
@@ -92,7 +101,7 @@ def neighbours(
 
 
 def last_marker(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, marker: str, out: str
+    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column | None, marker: str, out: str
 ) -> DataFrame:
     """Add ``out`` = the last non-NULL ``marker`` at or before each row, per key."""
     key = list(key)
@@ -102,7 +111,7 @@ def last_marker(
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     edges = data.where("_last").select(*key, _B, F.last("_in", ignorenulls=True).over(wk).alias("_carry"))
     res = data.join(edges, key + [_B], "left")
-    return res.select(*[F.col(c) for c in df.columns], F.coalesce("_in", "_carry").alias(out))
+    return res.select(*_kept(df, False), F.coalesce("_in", "_carry").alias(out))
 
 
 def prior_max(

@@ -112,11 +112,12 @@ def station_stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame
         bucket=tp.utc_date("time"),
         prev_cols=["bikes_available"],
         next_cols=["time"],
+        keep_bucket=True,
     )
     empty = F.col("bikes_available") == 0
     starts = empty & (~F.col("has_prev") | (F.col("prev_bikes_available") != 0))
     seq = seq.withColumn("_start", F.when(starts, F.struct(*_ORDER)))
-    runs = last_marker(seq, ["station_id"], _ORDER, tp.utc_date("time"), "_start", "_run").where(empty)
+    runs = last_marker(seq, ["station_id"], _ORDER, None, "_start", "_run").where(empty)
     return runs.groupBy("station_id", "_run").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max("time").alias("last_empty_time"),
