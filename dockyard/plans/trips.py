@@ -3,8 +3,8 @@
 Exported trips repeat some rows verbatim (same trip_id, same row). Jobs that speak
 of trips count each trip_id once: :func:`distinct_trips` drops the copies with a
 hash aggregate on trip_id that is partially applied before the shuffle. The round-trip
-top list counts rows as exported, copies included, as the original report did, and
-:func:`top_round_trips` keeps that meaning.
+top list (:func:`top_round_trips`) is defined over exported rows instead and counts
+copies each time.
 """
 
 from __future__ import annotations
