@@ -115,3 +115,21 @@ def test_envelope_files_ingested_once_across_restarts(spark, scratch):
     assert sorted((os.path.basename(r.source), r.seq) for r in recs) == [("a.json", 1), ("a.json", 2), ("c.json", 1)]
     bad = spark.read.parquet(os.path.join(root, "quarantine")).collect()
     assert [(os.path.basename(r.path), r.reason) for r in bad] == [("b.json", "invalid_json")]
+
+
+def test_stream_replay_and_feed_laws(spark, sf0001):
+    from dockyard.sources import envelopes as env
+    from dockyard.sources import tables as tbl
+
+    expected = {(r.source, r.seq): r.value for r in env.envelope_records(tbl.apt_envelopes(spark, sf0001)).collect()}
+    replay = feeds.stream_replay(spark, sf0001, rate=50.0).collect()
+    assert {(r.source, r.seq): r.value for r in replay} == expected
+    assert len(replay) == len(expected)
+    batches = {}
+    for r in sorted(replay, key=lambda r: (r.source, r.seq)):
+        batches.setdefault(r.source, []).append(r.batch)
+    assert all(b == sorted(b) for b in batches.values())
+    sent = feeds.apartment_feed_publish(spark, sf0001, rate=50.0).collect()
+    assert len(sent) == len(expected)
+    assert all(r.topic == "apt_topic" and r.key is None for r in sent)
+    assert all(json.loads(bytes(r.value).decode("utf-8")) == json.loads(expected[(r.source, r.seq)]) for r in sent)
