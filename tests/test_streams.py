@@ -133,3 +133,23 @@ def test_stream_replay_and_feed_laws(spark, sf0001):
     assert len(sent) == len(expected)
     assert all(r.topic == "apt_topic" and r.key is None for r in sent)
     assert all(json.loads(bytes(r.value).decode("utf-8")) == json.loads(expected[(r.source, r.seq)]) for r in sent)
+
+
+def test_replay_restart_continues_without_loss_or_repeat(spark, scratch):
+    rows = [("a", i, str(i)) for i in range(1, 21)]
+    staged = feeds.stage_by_sequence(
+        spark.createDataFrame(rows, "source string, seq int, value string"), "seq", os.path.join(scratch, "staged")
+    )
+    out, ck = os.path.join(scratch, "delivered"), os.path.join(scratch, "ck")
+
+    def deliver(df, batch_id):
+        df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    assert feeds.paced_replay(spark, staged, "seq", 1, 20, deliver, ck, 3, 0.0, max_batches=2) is False
+    first = spark.read.parquet(out).count()
+    assert 0 < first < 20
+    assert feeds.paced_replay(spark, staged, "seq", 1, 20, deliver, ck, 3, 0.0) is True
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.seq for r in got) == list(range(1, 21))
+    by_seq = sorted(got, key=lambda r: r.seq)
+    assert all(a.batch <= b.batch for a, b in zip(by_seq, by_seq[1:]))
