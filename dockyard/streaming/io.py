@@ -79,3 +79,25 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for complete-mode results: one full snapshot per batch.
+
+    Each batch's complete result goes to ``<root>/batch_id=<n>``; readers take the newest
+    snapshot, so they never see a half-written table, and a replayed batch rewrites its
+    own snapshot. Suited to results of bounded size (a report, a ranking).
+    """
+    return batch_writer(root)
+
+
+def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest snapshot written by :func:`snapshot_writer`; empty when there is none."""
+    try:
+        ids = spark.read.option("basePath", root).parquet(root).select("batch_id").distinct()
+        newest = ids.agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        newest = None
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch_id={newest}")

@@ -1,10 +1,10 @@
 """Bike-share reports kept current while readings and trips arrive as streams.
 
-Both jobs are streaming aggregations in update mode: Spark keeps the per-group
-running state in the checkpoint, and every micro-batch writes the groups it
-changed to a changelog table, whose latest row per group is the report. The final
-report therefore does not depend on how the input was split into batches, and a
-restart neither loses nor double-counts rows.
+Both jobs are streaming aggregations: Spark keeps the per-group running state in the
+checkpoint, and after every micro-batch the complete, updated report is written as
+a new snapshot (the report has a bounded size: names x hours, or stations). The
+final report therefore does not depend on how the input was split into batches, and
+a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ _HOURLY_DDL = "name string, hour string, bikes bigint, n bigint"
 
 
 def current_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
-    """The report as of the latest batch, from the changelog table."""
-    changes = io.read_batches(spark, f"{root}/changes", StructType.fromDDL(_HOURLY_DDL))
-    cur = io.latest_by_key(changes, ["name", "hour"])
+    """The report as of the latest batch, from its newest snapshot."""
+    cur = io.read_latest_snapshot(spark, f"{root}/report", StructType.fromDDL(_HOURLY_DDL))
     return cur.select("name", "hour", F.try_divide(F.col("bikes"), F.col("n")).alias("avg")).orderBy(
         F.desc_nulls_last("avg"), "name", "hour"
     )
@@ -49,7 +48,7 @@ def status_stream_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = hourly_availability_state(
         tables.stations(spark, tables_dir), io.table_stream(spark, tables_dir, "station_status")
     )
-    writer = state.writeStream.outputMode("update").foreachBatch(io.batch_writer(f"{root}/changes"))
+    writer = state.writeStream.outputMode("complete").foreachBatch(io.snapshot_writer(f"{root}/report"))
     io.run_until_drained(writer, f"{root}/_checkpoint")
     return current_hourly_availability(spark, root)
 
@@ -61,7 +60,7 @@ def round_trips_stream_top(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """Top Customer round-trip stations maintained over a stream of trips."""
     root = work_folder(spark, "round_trips_stream")
     counts = round_trip_counts(io.table_stream(spark, tables_dir, "trips"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(io.batch_writer(f"{root}/changes"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(io.snapshot_writer(f"{root}/counts"))
     io.run_until_drained(writer, f"{root}/_checkpoint")
-    cur = io.latest_by_key(io.read_batches(spark, f"{root}/changes", StructType.fromDDL(_COUNTS_DDL)), ["station"])
+    cur = io.read_latest_snapshot(spark, f"{root}/counts", StructType.fromDDL(_COUNTS_DDL))
     return top_k(cur, k, F.desc("count"), F.asc("station"))

@@ -58,7 +58,7 @@ def test_status_stream_hourly_matches_batch_across_batches(spark, scratch, sf000
     root, ck = os.path.join(scratch, "agg"), os.path.join(scratch, "ck")
     for _ in range(2):
         state = tables.hourly_availability_state(st, io.folder_stream(spark, land, status.schema, 1))
-        w = state.writeStream.outputMode("update").foreachBatch(io.batch_writer(f"{root}/changes"))
+        w = state.writeStream.outputMode("complete").foreachBatch(io.snapshot_writer(f"{root}/report"))
         io.run_until_drained(w, ck)
     got = sorted(tuple(r) for r in tables.current_hourly_availability(spark, root).collect())
     d = write_tables(spark, os.path.join(scratch, "t"), stations=st, station_status=status)
