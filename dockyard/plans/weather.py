@@ -65,6 +65,23 @@ def weather_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_trip_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather zip code: least-squares fit of a day's trips on its mean temperature.
+
+    Days are weather rows with a known mean temperature, paired with the day's distinct
+    trips (0 when none). Returns the number of days, slope (trips per degree F),
+    intercept and correlation; all are single-pass aggregates.
+    """
+    j = _weather_with_trips(spark, tables_dir).where(F.col("mean_temperature_f").isNotNull())
+    y, x = F.col("trips").cast("double"), F.col("mean_temperature_f").cast("double")
+    return j.groupBy("zip_code").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.corr(y, x).alias("correlation"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, used by the test-suite as oracles
 # ---------------------------------------------------------------------------
@@ -103,3 +120,12 @@ SELECT zip_code, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS
        count(*) FILTER (WHERE contains(lower(events), 'rain')) AS rain_days
 FROM (SELECT *, {_DUCK_DAY.format(c='date')} AS d FROM weather) GROUP BY 1, 2, 3
 """
+
+WEATHER_TRIP_ELASTICITY_DUCKDB = (
+    _DUCK_WEATHER_TRIPS
+    + """
+SELECT zip_code, count(*) AS days, regr_slope(trips, mean_temperature_f) AS slope,
+       regr_intercept(trips, mean_temperature_f) AS intercept, corr(trips, mean_temperature_f) AS correlation
+FROM j WHERE mean_temperature_f IS NOT NULL GROUP BY 1
+"""
+)
