@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from dockyard import schemas
+from dockyard.operators.evaluate import with_columns_once
 
 _INT = r"^[+-]?[0-9]+$"
 _UINT = r"^[0-9]+$"
@@ -111,7 +112,7 @@ def typed(text: Column, dtype) -> Column:
 def parse_positional(lines: DataFrame, schema: StructType, keep=("path", "line_no")) -> DataFrame:
     """One typed row per line, by position, permissively."""
     width = len(schema.fields)
-    parsed = lines.select(*keep, text_fields("line", width).alias("_f"))
+    parsed = with_columns_once(lines.select(*keep, "line"), {"_f": text_fields("line", width)})
     cols = [
         typed(F.col(f"_f.f{i}"), field.dataType).cast(field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)

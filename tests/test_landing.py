@@ -146,3 +146,25 @@ def test_bike_share_report_matches_python(spark, folder):
     assert rows(got) == rows(exp)
     order = [(r.avg is None, -(r.avg or 0), r.name, r.hour) for r in got]
     assert order == sorted(order)
+
+
+def test_merge_rewrites_only_touched_months(spark, scratch):
+    utc = dt.timezone.utc
+    hist = spark.createDataFrame(
+        [(1, 5, 1, dt.datetime(2015, 1, 31, 8, tzinfo=utc)), (1, 6, 1, dt.datetime(2015, 2, 2, 8, tzinfo=utc)),
+         (2, 7, 1, dt.datetime(2015, 2, 2, 9, tzinfo=utc))],
+        "station_id int, bikes_available int, docks_available int, time timestamp",
+    )
+    folder = os.path.join(scratch, "history")
+    landing.write_history(hist, folder)
+    january = sorted(os.listdir(os.path.join(folder, "month=2015-01")))
+    landed = spark.createDataFrame(
+        [("a.csv", 1, 1, 9, 0, dt.datetime(2015, 2, 2, 8, tzinfo=utc)),
+         ("a.csv", 2, 3, 4, 4, dt.datetime(2015, 3, 3, 0, tzinfo=utc))],
+        "path string, line_no bigint, station_id int, bikes_available int, docks_available int, time timestamp",
+    )
+    for _ in range(2):
+        landing.merge_into_history(spark, folder, landed)
+    got = sorted((r.station_id, r.bikes_available, r.time.day) for r in spark.read.parquet(folder).collect())
+    assert got == [(1, 5, 31), (1, 9, 2), (2, 7, 2), (3, 4, 3)]
+    assert sorted(os.listdir(os.path.join(folder, "month=2015-01"))) == january
