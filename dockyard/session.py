@@ -28,9 +28,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "docky
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is always honoured. Only when
-    it is unset (a local session) is a private folder created and registered, so that
-    lineage cuts and job outputs still have somewhere to go.
+    On a cluster this setting points at shared storage and is always honoured; a
+    cluster session without it is refused, since a machine-local folder is not visible
+    to executors. Only a local session without the setting gets a private folder, so
+    that lineage cuts and job outputs still have somewhere to go.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job outputs")
         configured = tempfile.mkdtemp(prefix="dockyard-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -65,3 +65,12 @@ def test_hot_key_is_spread_over_many_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert tasks > 1
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from dockyard.session import checkpoint_root, work_folder
+
+    root = checkpoint_root(spark)
+    assert root and root.rstrip("/") == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = work_folder(spark, "x"), work_folder(spark, "x")
+    assert a != b and a.startswith(root)
