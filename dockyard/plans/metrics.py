@@ -7,7 +7,7 @@ still processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.operators.sequence import last_marker, neighbours, prior_max
@@ -24,16 +24,11 @@ def value_histogram(metrics: DataFrame) -> DataFrame:
     counts = metrics.groupBy(F.col("metric").alias("value")).agg(F.count(F.lit(1)).alias("messages"))
     values = spark.range(0, 101).select(F.col("id").cast("int").alias("value"))
     j = values.join(counts, "value", "left").withColumn("messages", F.coalesce("messages", F.lit(0)))
-    total = F.sum("messages").over(_whole())
+    # The 101 value rows form one window group; its size is fixed by the value range.
+    total = F.sum("messages").over(Window.partitionBy(F.lit(0)))
     return j.select("value", "messages", F.try_divide(F.col("messages"), total).alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def metric_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each metric value 0..100 occurs among valid messages."""
     return value_histogram(valid_metrics(tables.topic_messages(spark, tables_dir)))
