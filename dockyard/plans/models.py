@@ -125,10 +125,10 @@ def availability_forecast(spark: SparkSession, tables_dir: str, split: str = "20
     )
 
 
-def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_duration_model(spark: SparkSession, tables_dir: str, split: str = "2015-08-01") -> DataFrame:
     """Predict trip duration at the start from station, time, rider type and the day's weather.
 
-    Trained on trips whose id is not divisible by 5 and scored on the others. The
+    Trained on trips that start before ``split`` and scored on the later ones. The
     target is log duration (durations are heavy-tailed); predictions are seconds.
     The start station enters as its smoothed mean log duration over training trips,
     and weather is reduced to one row per day (mean over zip codes) before the join.
@@ -150,6 +150,7 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             "trip_id",
             "duration",
             "start_station",
+            start.alias("start_time"),
             F.log1p(F.greatest(F.col("duration"), F.lit(0)).cast("double")).alias("label"),
             F.coalesce(tp.utc_hour(start), F.lit(-1)).cast("double").alias("hour"),
             F.coalesce(tp.iso_weekday(tp.utc_date(start)), F.lit(0)).cast("double").alias("weekday"),
@@ -158,8 +159,9 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("rain", F.lit(0)).cast("double").alias("rain"),
         )
     )
-    test_rows = F.col("trip_id") % 5 == 0
-    train = f.where(~test_rows)
+    boundary = tp.utc_instant(*[int(x) for x in split.split("-")])
+    test_rows = F.col("start_time") >= F.lit(boundary)
+    train = f.where(F.col("start_time") < F.lit(boundary))
     enc = target_encoding(train, "start_station", "label", "station_level")
     model = Pipeline(
         stages=[
