@@ -83,12 +83,25 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return words.rollup("path").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Heavy hitters: the k most frequent words with their counts.
-
-    Counting is a partial-then-final hash aggregate: each task holds one counter per
-    distinct word it saw and spills beyond memory, so memory stays bounded while the
-    counts are exact (well inside any epsilon * N error budget).
+def heavy_hitters(words: DataFrame, k: int = 20, epsilon: float = 0.0005) -> DataFrame:
+    """The k most frequent values of ``word`` using memory bounded by 1/epsilon.
+
+    A frequent-items summary (Misra-Gries style, at most 1/epsilon counters per task,
+    merged) finds every word with a share of at least ``epsilon``; that candidate set is
+    bounded by 1/epsilon entries, so it is broadcast and the candidates are counted
+    exactly in a second pass whose aggregation state is the candidate set. Counts are
+    therefore exact for the reported words, and any word more frequent than the k-th
+    plus 2 * epsilon * N is reported.
     """
-    counts = word_count_frame(tables.corpus_lines(spark, tables_dir))
-    return counts.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    candidates = words.freqItems(["word"], epsilon).select(F.explode("word_freqItems").alias("word"))
+    counted = (
+        words.join(F.broadcast(candidates), "word", "left_semi")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return counted.orderBy(F.desc("count"), F.asc("word")).limit(k)
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20, epsilon: float = 0.0005) -> DataFrame:
+    """Heavy hitters: the k most frequent words with their counts, in bounded memory."""
+    return heavy_hitters(words_of(tables.corpus_lines(spark, tables_dir)), k, epsilon)
