@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -153,3 +154,27 @@ def test_replay_restart_continues_without_loss_or_repeat(spark, scratch):
     assert sorted(r.seq for r in got) == list(range(1, 21))
     by_seq = sorted(got, key=lambda r: r.seq)
     assert all(a.batch <= b.batch for a, b in zip(by_seq, by_seq[1:]))
+
+
+def test_watermark_windows_drop_late_messages_and_emit_final_windows(spark, scratch):
+    ddl = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    base = 1_424_563_200
+
+    def msg(offset, seconds, value):
+        return ("TestTopic1", 0, offset, None, json.dumps({"event_time": base + seconds, "value": value}).encode(), None)
+
+    land = os.path.join(scratch, "landing")
+    spark.createDataFrame([msg(0, 10, 1), msg(1, 70, 2), msg(2, 75, 4)], ddl).coalesce(1).write.parquet(land)
+    # 30 minutes later (moves the watermark), then a message 29 minutes late in the next batch.
+    # File streams order new files by modification time, so the writes are spaced apart.
+    # Rows are dropped as late against the previous batch's watermark, so the late
+    # message comes two batches after the one that moved the event time forward.
+    for rows in ([msg(3, 1810, 5)], [msg(4, 1815, 7)], [msg(5, 65, 100)]):
+        time.sleep(1.1)
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(land)
+    schema = spark.createDataFrame([], ddl).schema
+    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
+    agg = metrics.final_windows(io.folder_stream(spark, land, schema, 1))
+    io.run_until_drained(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
+    got = sorted((r.window_start.minute, r.messages, r.avg_value) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1, 1.0), (1, 2, 3.0)]
