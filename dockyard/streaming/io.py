@@ -37,15 +37,27 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_file
     return reader.load(folder)
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """Subscribe to a topic (needs Spark's Kafka connector on the classpath)."""
-    return (
+def kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to a topic (needs Spark's Kafka connector on the classpath).
+
+    ``max_offsets_per_trigger`` caps a micro-batch so a backlog is worked off in
+    bounded batches instead of one huge one.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
