@@ -253,8 +253,13 @@ def hourly_availability_all_landmarks(spark: SparkSession, tables_dir: str) -> D
     station count is a plain count of those rows rather than a distinct aggregate that
     would multiply the rows entering the shuffle.
     """
-    status = tables.station_status(spark, tables_dir).where(F.col("time").isNotNull()).dropDuplicates()
     st = tables.stations(spark, tables_dir).select("station_id", "landmark")
+    status = (
+        tables.station_status(spark, tables_dir)
+        .where(F.col("time").isNotNull())
+        .join(st.select("station_id"), "station_id", "left_semi")
+        .dropDuplicates()
+    )
     per_station = (
         status.join(st, "station_id")
         .groupBy("landmark", tp.utc_hour("time").alias("hour"), "station_id")
@@ -274,10 +279,16 @@ def hourly_availability_all_landmarks(spark: SparkSession, tables_dir: str) -> D
 def hourly_availability_by_weekday(spark: SparkSession, tables_dir: str, landmark: str = LANDMARK) -> DataFrame:
     """Typical week: distinct readings of one landmark by ISO weekday and UTC hour."""
     st = landmark_stations(tables.stations(spark, tables_dir), landmark).select("station_id")
-    status = tables.station_status(spark, tables_dir).where(F.col("time").isNotNull()).dropDuplicates()
+    # Keep only the landmark's readings before the dedup shuffle (equivalent: the dedup
+    # is over all columns, station_id included).
+    status = (
+        tables.station_status(spark, tables_dir)
+        .where(F.col("time").isNotNull())
+        .join(st, "station_id", "left_semi")
+        .dropDuplicates()
+    )
     return (
-        status.join(st, "station_id")
-        .groupBy(tp.iso_weekday(tp.utc_date("time")).alias("weekday"), tp.utc_hour("time").alias("hour"))
+        status.groupBy(tp.iso_weekday(tp.utc_date("time")).alias("weekday"), tp.utc_hour("time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("readings"), F.avg("bikes_available").alias("avg_bikes"))
     )
 

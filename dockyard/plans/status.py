@@ -54,13 +54,15 @@ def daily_station_availability(spark: SparkSession, tables_dir: str) -> DataFram
 
 def station_stockout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: distinct readings, how many were empty and how many full."""
-    status = distinct_readings(tables.station_status(spark, tables_dir))
+    st = tables.stations(spark, tables_dir).select("station_id", "name")
+    status = distinct_readings(
+        tables.station_status(spark, tables_dir).join(st.select("station_id"), "station_id", "left_semi")
+    )
     per = status.groupBy("station_id").agg(
         F.count("bikes_available").alias("readings"),
         F.count_if(F.col("bikes_available") == 0).alias("empty"),
         F.count_if(F.col("docks_available") == 0).alias("full"),
     )
-    st = tables.stations(spark, tables_dir).select("station_id", "name")
     j = st.join(per, "station_id", "left")
     return j.select(
         "station_id",
@@ -133,10 +135,12 @@ def station_stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def status_capacity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct readings whose bikes plus free docks differ from the dock count."""
-    status = distinct_readings(tables.station_status(spark, tables_dir)).where(
-        F.col("bikes_available").isNotNull() & F.col("docks_available").isNotNull()
-    )
     st = tables.stations(spark, tables_dir).where(F.col("dockcount").isNotNull()).select("station_id", "dockcount")
+    status = distinct_readings(
+        tables.station_status(spark, tables_dir)
+        .where(F.col("bikes_available").isNotNull() & F.col("docks_available").isNotNull())
+        .join(st.select("station_id"), "station_id", "left_semi")
+    )
     missing = F.col("dockcount") - F.col("bikes_available") - F.col("docks_available")
     return (
         status.join(st, "station_id")
