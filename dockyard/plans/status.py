@@ -213,15 +213,20 @@ def approx_availability_quantiles(spark: SparkSession, tables_dir: str, accuracy
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and UTC day: departures (by terminal id), readings and mean bikes."""
     st = tables.stations(spark, tables_dir).select("station_id", "name")
+    known = st.select("station_id")
     readings = (
-        distinct_readings(tables.station_status(spark, tables_dir))
-        .where(F.col("time").isNotNull())
+        distinct_readings(
+            tables.station_status(spark, tables_dir)
+            .where(F.col("time").isNotNull())
+            .join(known, "station_id", "left_semi")
+        )
         .groupBy("station_id", tp.utc_date("time").alias("day"))
         .agg(F.count(F.lit(1)).alias("readings"), F.avg("bikes_available").alias("avg_bikes"))
     )
     deps = (
         distinct_trips(tables.trips(spark, tables_dir).select("trip_id", "start_terminal", "start_date"))
         .select(F.col("start_terminal").alias("station_id"), tp.day_of_text("start_date").alias("day"))
+        .join(known, "station_id", "left_semi")
         .where(F.col("day").isNotNull())
         .groupBy("station_id", "day")
         .agg(F.count(F.lit(1)).alias("departures"))
