@@ -2,6 +2,7 @@
 
 import collections
 import csv
+import datetime as dt
 import io
 import json
 import math
@@ -272,3 +273,33 @@ def test_models_meet_quality_bars(spark, data_root):
     f = models.availability_forecast(spark, folder)
     mae = f.agg(F.avg(F.abs(F.col("actual") - F.col("predicted")))).first()[0]
     assert mae is not None and mae > 0
+
+
+def test_messages_parse_back_to_rows(spark, folder):
+    from dockyard.streaming import publish
+
+    status_rows = collections.Counter()
+    for r in table(folder, "station_status"):
+        t = None if r["time"] is None else r["time"].astimezone(dt.timezone.utc)
+        ts = None if t is None else t.strftime("%Y-%m-%d %H:%M:%S.%f")
+        status_rows[(r["station_id"], r["bikes_available"], r["docks_available"], ts)] += 1
+    sent = publish.message_sink(spark, folder).collect()
+    assert all(m.key is None for m in sent)
+    got = collections.Counter()
+    for m in sent:
+        v = json.loads(bytes(m.value).decode("utf-8"))
+        assert list(v) == ["station_id", "bikes_available", "docks_available", "time"]
+        got[(v["station_id"], v["bikes_available"], v["docks_available"], v["time"])] += 1
+    assert got == status_rows
+    stations = {r["station_id"]: r for r in table(folder, "stations")}
+    for m in publish.json_messages(spark, folder).collect():
+        v = json.loads(bytes(m.value).decode("utf-8"))
+        assert v == stations[m.station_id] and list(v) == list(stations[m.station_id])
+
+
+def test_envelope_stream_equals_batch_unpacking(spark, folder):
+    from dockyard.streaming import feeds as stream_feeds
+
+    batch = sorted(tuple(r) for r in feeds.envelope_records(spark, folder).collect())
+    streamed = sorted(tuple(r) for r in stream_feeds.envelope_stream_ingest(spark, folder).collect())
+    assert streamed == batch
