@@ -170,21 +170,26 @@ def landmark_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column, in one pass.
+    """Rows, NULLs and exact distinct non-NULL values of every column.
 
-    Distinct counts are exact; each column's values are compared as stored.
+    One small aggregate per column, unioned: each branch reads a single column (Parquet
+    prunes the rest) and deduplicates it in two phases, so the table is read once in
+    total and no row is replicated per column as a multi-distinct aggregate would do.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"d_{c}"))
-    wide = df.agg(*aggs)
-    return wide.select(
-        explode_rows(
-            ["table_name", "column_name", "rows", "nulls", "distinct_values"],
-            [[F.lit(table_name), F.lit(c), F.col("_rows"), F.col(f"n_{c}"), F.col(f"d_{c}")] for c in df.columns],
+    parts = [
+        df.select(c).agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(c).isNull()).alias("nulls"),
+            F.countDistinct(F.col(c)).alias("distinct_values"),
         )
-    ).withColumn("null_share", F.try_divide(F.col("nulls"), F.col("rows")))
+        for c in df.columns
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("null_share", F.try_divide(F.col("nulls"), F.col("rows")))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
