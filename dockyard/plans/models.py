@@ -81,7 +81,7 @@ def subscription_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=_CLASSIFIER_INPUTS, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=7),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=7),
         ]
     ).fit(encode(train))
     scored = model.transform(encode(test))
@@ -170,7 +170,7 @@ def trip_duration_model(spark: SparkSession, tables_dir: str, split: str = "2015
                 outputCol="features",
                 handleInvalid="keep",
             ),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=7),
+            GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=7),
         ]
     ).fit(_encode(train, enc, "start_station", "station_level"))
     scored = model.transform(_encode(f.where(test_rows), enc, "start_station", "station_level"))
