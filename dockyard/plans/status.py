@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions import timeparts as tp
-from dockyard.operators.reshape import explode_rows
 from dockyard.operators.sequence import last_marker, neighbours
 from dockyard.plans.trips import distinct_trips
 from dockyard.sources import tables
