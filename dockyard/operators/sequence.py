@@ -8,7 +8,8 @@ edges with a small table of one row per ``(key, bucket)``:
 
 * :func:`neighbours` - previous and next row values along the order;
 * :func:`last_marker` - the latest non-NULL marker at or before each row (run ids);
-* :func:`prior_max` - the maximum of a value over all earlier rows.
+* :func:`prior_max` - the maximum of a value over all earlier rows;
+* :func:`prior_count` - how many earlier rows meet a condition (run numbering).
 
 The bucket expression must be non-decreasing along the order. The edge table has
 keys x buckets rows, which is small next to the data; Spark broadcasts it when
@@ -130,6 +131,22 @@ def prior_max(
     return res.select(*[F.col(c) for c in df.columns], both.alias(out))
 
 
+def prior_count(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, predicate: Column, out: str
+) -> DataFrame:
+    """Add ``out`` = number of rows strictly before each row (per key) where ``predicate`` holds."""
+    key = list(key)
+    w = _chunk_window(key, order)
+    flag = F.coalesce(predicate, F.lit(False)).cast("long")
+    data = _with_chunk_ends(_keyed(df, bucket).withColumn("_hit", flag), w)
+    data = data.withColumn("_upto", F.sum("_hit").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    edges = data.where("_last").select(*key, _B, F.sum("_upto").over(wk).alias("_carry"))
+    res = data.join(edges, key + [_B], "left")
+    before = F.col("_upto") - F.col("_hit") + F.coalesce(F.col("_carry"), F.lit(0))
+    return res.select(*[F.col(c) for c in df.columns], before.alias(out))
+
+
 def dense_index(df: DataFrame, order: Sequence[str], out: str = "index", partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... along ``order`` without a single-partition window.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions import timeparts as tp
-from dockyard.operators.sequence import last_marker, neighbours
+from dockyard.operators.sequence import neighbours, prior_count
 from dockyard.plans.trips import distinct_trips
 from dockyard.sources import tables
 
@@ -102,33 +102,24 @@ def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5)
 def station_stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive empty readings per station.
 
-    Each empty reading is tied to the start of its run (the latest run start at or
-    before it), then runs are aggregated; the next reading after a run's last row is
-    its recovery time.
+    Each reading is numbered by how many non-empty readings of its station came before
+    it. The empty readings of one run share that number, and so does the non-empty
+    reading that ends the run (it is the first one counted after them), so one grouped
+    aggregate yields every run with its recovery time.
     """
-    seq = neighbours(
-        _sequenced_readings(spark, tables_dir),
-        key=["station_id"],
-        order=_ORDER,
-        bucket=tp.utc_date("time"),
-        prev_cols=["bikes_available"],
-        next_cols=["time"],
-        keep_bucket=True,
+    readings = _sequenced_readings(spark, tables_dir)
+    numbered = prior_count(
+        readings, ["station_id"], _ORDER, tp.utc_date("time"), F.col("bikes_available") != 0, "_run"
     )
     empty = F.col("bikes_available") == 0
-    starts = empty & (~F.col("has_prev") | (F.col("prev_bikes_available") != 0))
-    seq = seq.withColumn("_start", F.when(starts, F.struct(*_ORDER)))
-    runs = last_marker(seq, ["station_id"], _ORDER, None, "_start", "_run").where(empty)
-    return runs.groupBy("station_id", "_run").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("time").alias("last_empty_time"),
-        F.max_by("next_time", F.struct(*_ORDER)).alias("recovered_time"),
-    ).select(
-        "station_id",
-        F.col("_run.time").alias("start_time"),
-        "last_empty_time",
-        "readings",
-        "recovered_time",
+    runs = numbered.groupBy("station_id", "_run").agg(
+        F.count_if(empty).alias("readings"),
+        F.min(F.when(empty, F.col("time"))).alias("start_time"),
+        F.max(F.when(empty, F.col("time"))).alias("last_empty_time"),
+        F.max(F.when(~empty, F.col("time"))).alias("recovered_time"),
+    )
+    return runs.where(F.col("readings") > 0).select(
+        "station_id", "start_time", "last_empty_time", "readings", "recovered_time"
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dockyard.operators.sequence import dense_index, last_marker, neighbours, prior_max
+from dockyard.operators.sequence import dense_index, last_marker, neighbours, prior_count, prior_max
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,15 @@ def test_last_marker_and_prior_max_match_plain_window(data, width):
     assert sorted(map(tuple, pm.collect())) == sorted(map(tuple, exp_pm.collect()))
 
 
+@pytest.mark.parametrize("width", [1, 13, 100_000])
+def test_prior_count_matches_plain_window(data, width):
+    got = prior_count(data, ["k"], ["t"], F.floor(F.col("t") / width), F.col("v") != 0, "n")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    hit = F.coalesce(F.col("v") != 0, F.lit(False)).cast("long")
+    exp = data.select("*", F.coalesce(F.sum(hit).over(w), F.lit(0)).alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
+
+
 def test_dense_index_is_a_gapless_order(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("x"))
     got = sorted((r["index"], r["x"]) for r in dense_index(df, ["x"], partitions=6).collect())
