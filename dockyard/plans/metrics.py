@@ -63,10 +63,10 @@ def sessions(metrics: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Event-time sessions per topic partition: a new one starts after ``gap_seconds`` of silence."""
     hour = F.floor(F.col("event_micros") / (3600 * _MICROS))
     order = ["event_micros", "offset"]
-    seq = neighbours(metrics, ["partition"], order, hour, prev_cols=["event_micros"])
+    seq = neighbours(metrics, ["partition"], order, hour, prev_cols=["event_micros"], keep_bucket=True)
     opens = ~F.col("has_prev") | (F.col("event_micros") - F.col("prev_event_micros") >= gap_seconds * _MICROS)
     seq = seq.withColumn("_open", F.when(opens, F.col("event_micros")))
-    tagged = last_marker(seq, ["partition"], order, hour, "_open", "_session")
+    tagged = last_marker(seq, ["partition"], order, None, "_open", "_session")
     return tagged.groupBy("partition", "_session").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("metric").alias("avg_value"),
