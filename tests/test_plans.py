@@ -57,3 +57,9 @@ def test_sql_and_dataframe_forms_agree(spark, folder):
     a = sorted(tuple(r) for r in availability.hourly_availability(spark, folder).collect())
     b = sorted(tuple(r) for r in availability.hourly_availability_sql(spark, folder).collect())
     assert a == b
+
+
+def test_sql_forms_push_the_bound_period_into_the_scan(spark, folder):
+    for df in (availability.status_in_period_sql(spark, folder), availability.hourly_availability_sql(spark, folder)):
+        plan = plan_text(df)
+        assert "GreaterThanOrEqual(time" in plan and "LessThan(time" in plan
