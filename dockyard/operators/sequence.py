@@ -11,7 +11,9 @@ edges with a small table of one row per ``(key, bucket)``:
 * :func:`prior_max` - the maximum of a value over all earlier rows;
 * :func:`prior_count` - how many earlier rows meet a condition (run numbering).
 
-The bucket expression must be non-decreasing along the order. The edge table has
+The bucket expression must be non-decreasing along the order. Passing ``bucket=None``
+uses a ``_bucket`` column the input already has (for example one it was partitioned
+on), so no new shuffle is needed. The edge table has
 keys x buckets rows, which is small next to the data; Spark broadcasts it when
 its measured size allows and shuffles it otherwise.
 """
@@ -55,7 +57,7 @@ def neighbours(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     prev_cols: Sequence[str] = (),
     next_cols: Sequence[str] = (),
     keep_bucket: bool = False,
@@ -132,7 +134,7 @@ def prior_max(
 
 
 def prior_count(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, predicate: Column, out: str
+    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column | None, predicate: Column, out: str
 ) -> DataFrame:
     """Add ``out`` = number of rows strictly before each row (per key) where ``predicate`` holds."""
     key = list(key)
@@ -144,7 +146,7 @@ def prior_count(
     edges = data.where("_last").select(*key, _B, F.sum("_upto").over(wk).alias("_carry"))
     res = data.join(edges, key + [_B], "left")
     before = F.col("_upto") - F.col("_hit") + F.coalesce(F.col("_carry"), F.lit(0))
-    return res.select(*[F.col(c) for c in df.columns], before.alias(out))
+    return res.select(*_kept(df, False), before.alias(out))
 
 
 def dense_index(df: DataFrame, order: Sequence[str], out: str = "index", partitions: int | None = None) -> DataFrame:

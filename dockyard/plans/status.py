@@ -74,9 +74,15 @@ def station_stockout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sequenced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_readings(tables.station_status(spark, tables_dir)).where(
+    """Distinct complete readings, hash-partitioned by (station, UTC day) in a ``_bucket`` column.
+
+    The day is a function of the time, so deduplicating after this partitioning is exact,
+    and the per-(station, day) windows that follow reuse it: the readings move once.
+    """
+    complete = tables.station_status(spark, tables_dir).where(
         F.col("station_id").isNotNull() & F.col("time").isNotNull() & F.col("bikes_available").isNotNull()
     )
+    return complete.withColumn("_bucket", tp.utc_date("time")).repartition("station_id", "_bucket").dropDuplicates()
 
 
 def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
@@ -85,7 +91,7 @@ def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5)
         _sequenced_readings(spark, tables_dir),
         key=["station_id"],
         order=_ORDER,
-        bucket=tp.utc_date("time"),
+        bucket=None,
         prev_cols=["time", "bikes_available"],
     )
     change = F.col("bikes_available") - F.col("prev_bikes_available")
@@ -108,9 +114,7 @@ def station_stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame
     aggregate yields every run with its recovery time.
     """
     readings = _sequenced_readings(spark, tables_dir)
-    numbered = prior_count(
-        readings, ["station_id"], _ORDER, tp.utc_date("time"), F.col("bikes_available") != 0, "_run"
-    )
+    numbered = prior_count(readings, ["station_id"], _ORDER, None, F.col("bikes_available") != 0, "_run")
     empty = F.col("bikes_available") == 0
     runs = numbered.groupBy("station_id", "_run").agg(
         F.count_if(empty).alias("readings"),
@@ -371,7 +375,7 @@ def station_dock_utilisation(spark: SparkSession, tables_dir: str, max_gap_secon
         _sequenced_readings(spark, tables_dir),
         key=["station_id"],
         order=_ORDER,
-        bucket=tp.utc_date("time"),
+        bucket=None,
         next_cols=["time"],
     )
     span = F.least(
