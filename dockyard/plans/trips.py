@@ -158,14 +158,22 @@ def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     order is computed in day buckets, so a bike with a huge history is not sorted by
     one task.
     """
-    t = distinct_trips(
-        tables.trips(spark, tables_dir).select("trip_id", "bike", "start_date", "start_station", "end_station")
-    ).withColumn("start_time", tp.wallclock("start_date"))
+    # Exported copies of a trip are whole-row repeats, so deduplicating whole rows after
+    # hash-partitioning by (bike, start day) is exact and the bike windows reuse that
+    # partitioning: the trips move once.
+    t = (
+        tables.trips(spark, tables_dir)
+        .select("trip_id", "bike", "start_date", "start_station", "end_station")
+        .withColumn("start_time", tp.wallclock("start_date"))
+        .withColumn("_bucket", tp.utc_date("start_time"))
+        .repartition("bike", "_bucket")
+        .dropDuplicates()
+    )
     seq = neighbours(
         t,
         key=["bike"],
         order=["start_time", "trip_id"],
-        bucket=tp.utc_date("start_time"),
+        bucket=None,
         prev_cols=["trip_id", "end_station"],
     )
     moved = (
