@@ -59,9 +59,18 @@ def metric_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(valid_metrics(tables.topic_messages(spark, tables_dir)))
 
 
-def sessions(metrics: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    """Event-time sessions per topic partition: a new one starts after ``gap_seconds`` of silence."""
-    hour = F.floor(F.col("event_micros") / (3600 * _MICROS))
+def event_hour(micros: str = "event_micros"):
+    """Hour number of an event time in epoch microseconds (the sessions' bucket)."""
+    return F.floor(F.col(micros) / (3600 * _MICROS))
+
+
+def sessions(metrics: DataFrame, gap_seconds: int = 60, partitioned: bool = False) -> DataFrame:
+    """Event-time sessions per topic partition: a new one starts after ``gap_seconds`` of silence.
+
+    With ``partitioned`` the input already carries ``_bucket`` = :func:`event_hour` and is
+    hash-partitioned by (partition, _bucket), so the windows reuse that partitioning.
+    """
+    hour = None if partitioned else event_hour()
     order = ["event_micros", "offset"]
     seq = neighbours(metrics, ["partition"], order, hour, prev_cols=["event_micros"], keep_bucket=True)
     opens = ~F.col("has_prev") | (F.col("event_micros") - F.col("prev_event_micros") >= gap_seconds * _MICROS)
