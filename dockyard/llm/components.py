@@ -1,0 +1,43 @@
+"""Connected components of a link table by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockyard.operators.iterative import cut_lineage
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest lower neighbour."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``root`` (the smallest node it can reach) for every node with a link.
+
+    A round first hangs each node's lower neighbours on the smallest of them, then lifts
+    each node to its neighbour's own root. Paths shrink by a constant factor, so the
+    rounds grow with the logarithm of the longest chain, and the loop ends only when all
+    components are stars. Each round is checkpointed; a single number reaches the driver.
+    Self-links, repeated links and links with a NULL end are ignored.
+    """
+    ends = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), F.col(a), F.col(b))
+    edges = cut_lineage(ends.where(F.col(a) != F.col(b)).select("hi", "lo").distinct())
+    while True:
+        lowest = _lowest(edges)
+        hung = edges.join(lowest, F.col("hi") == F.col("node")).select("hi", "lo", "root")
+        stars = hung.select(F.when(F.col("lo") == F.col("root"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("root").alias("lo"))
+        up = _lowest(stars)
+        lifted = stars.join(up, F.col("lo") == F.col("node"), "left").select(
+            "hi", F.coalesce("root", "lo").alias("lo"), F.col("root").isNotNull().alias("moved")
+        )
+        # A node hanging on two roots still has to join them; a lifted edge may need another lift.
+        edges = cut_lineage(lifted.groupBy("hi", "lo").agg(F.max("moved").alias("moved")))
+        open_ends = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n"), F.max("moved").alias("moved"))
+        unsettled = open_ends.where((F.col("n") > 1) | F.col("moved")).limit(1).count()
+        edges = edges.select("hi", "lo")
+        if not unsettled:
+            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
+                edges.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
+            )
