@@ -17,14 +17,20 @@ from dockyard.llm.shared import lower_ascii, stored
 from dockyard.sources.tables import read_table
 
 #: Bytes looked at in the first split; each later split takes GROWTH times as many.
-FIRST_BYTES = 16
+FIRST_BYTES = 256
 GROWTH = 16
 
 
-def _levels(docs: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
-    """Per split, the rows whose group is settled: ``docs``' columns, ``_text``, ``_group``, ``_n``, ``_keep``."""
+def _levels(docs: DataFrame, id_col: str, text_col: str, columns: list[Column]) -> list[DataFrame]:
+    """Per split, the rows whose group is settled: ``columns``, ``_group``, ``_n`` and ``_keep``.
+
+    ``columns`` may use ``_text``, the text as compared. They are taken before rows move to
+    their group, so that whoever needs no text moves none. The merge joins keep one plan at
+    every size, and let a group with many rows be spread over several tasks.
+    """
     settled, rest = [], docs.withColumn("_group", F.lit(0).cast("long"))
     start, width = 0, FIRST_BYTES
+    key = ["_group", "_bytes", "_ended"]
     while True:
         normal = rest.withColumn("_text", lower_ascii(F.col(text_col)))
         keyed = normal.withColumns(
@@ -33,17 +39,17 @@ def _levels(docs: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
                 "_ended": F.octet_length("_text") <= start + width,
             }
         )
-        key = ["_group", "_bytes", "_ended"]
         shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_keep"))
         # Numbered once and stored, so that every later use sees the same group numbers.
         shared = stored(shared.where("_n > 1").withColumn("_next", F.monotonically_increasing_id()), "shared-bytes")
-        split = keyed.join(shared, key, "left").drop("_bytes")
-        done = F.col("_n").isNull() | F.col("_ended")
-        settled.append(split.where(done).withColumn("_group", F.col("_next")).drop("_next", "_ended"))
-        if shared.where(~F.col("_ended")).isEmpty():
+        split = keyed.select(*columns, *key).join(shared.hint("merge"), key, "left")
+        done = split.where(F.col("_n").isNull() | F.col("_ended"))
+        settled.append(done.drop(*key).withColumnRenamed("_next", "_group"))
+        onward = shared.where(~F.col("_ended"))
+        if onward.isEmpty():
             return settled
-        onward = keyed.join(shared.where(~F.col("_ended")), key).withColumn("_group", F.col("_next"))
-        rest = stored(onward.select(*docs.columns, "_group"), "same-start")
+        moved = keyed.select(*docs.columns, *key).where(~F.col("_ended")).join(onward.hint("merge"), key)
+        rest = stored(moved.select(*docs.columns, F.col("_next").alias("_group")), "same-start")
         start, width = start + width, width * GROWTH
 
 
@@ -52,22 +58,23 @@ def _kept(id_col: str) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``text`` (as compared), ``keep_id``, ``group_size`` and ``kept`` for every row.
+    """``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row.
 
     Texts are equal when they are identical after lower-casing A-Z; NULL counts as empty.
     The row with the largest id stays. Rows that repeat that id are all marked as kept; a
     group whose ids are all NULL has no ``keep_id`` and all its rows are marked as kept.
+    The digest is of the text as compared; it takes no part in the comparison.
     """
-    thin = docs.select(F.col(id_col), F.col(text_col))
+    columns = [F.col(id_col), F.sha2("_text", 256).alias("text_sha256")]
     parts = [
         part.select(
             id_col,
-            F.col("_text").alias("text"),
             F.when(F.col("_n").isNull(), F.col(id_col)).otherwise(F.col("_keep")).alias("keep_id"),
             F.coalesce("_n", F.lit(1)).cast("long").alias("group_size"),
             _kept(id_col).alias("kept"),
+            "text_sha256",
         )
-        for part in _levels(thin, id_col, text_col)
+        for part in _levels(docs.select(id_col, text_col), id_col, text_col, columns)
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -77,20 +84,18 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     All columns are returned as they were. Of rows that repeat the largest id, one stays.
     """
-    named = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
-    inner = docs.toDF(*named.values())
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    inner = docs.toDF(*names.values())
     parts = []
-    for part in _levels(inner, named[id_col], named[text_col]):
-        alone, several = F.col("_n").isNull(), F.col("_n").isNotNull() & _kept(named[id_col])
-        parts.append(part.where(alone).select(*inner.columns))
-        parts.append(part.where(several).dropDuplicates(["_group"]).select(*inner.columns))
+    for part in _levels(inner, names[id_col], names[text_col], [F.col(c) for c in inner.columns]):
+        chosen = part.where(F.col("_n").isNotNull() & _kept(names[id_col])).dropDuplicates(["_group"])
+        parts += [part.where(F.col("_n").isNull()).select(*inner.columns), chosen.select(*inner.columns)]
     return reduce(DataFrame.unionByName, parts).toDF(*docs.columns)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and how many copies there are."""
-    found = exact_duplicates(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
 EXACT_DUPLICATES_DUCKDB = """

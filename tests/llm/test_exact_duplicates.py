@@ -1,6 +1,6 @@
 from dockyard.llm import exact_duplicates as exact
 
-LONG = "same start and then some more words " * 40  # made up for the test
+LONG = "same start and then some more words " * 200  # made up for the test
 ROWS = [
     (1, "Alpha beta", "x"),
     (2, "alpha BETA", "y"),
