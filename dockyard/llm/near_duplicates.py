@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.llm.components import linked_components
-from dockyard.llm.shared import hex64, lower_ascii, stored, voted_fingerprint, words
+from dockyard.llm.shared import hex64, lower_ascii, shingles, stored, voted_fingerprint
 from dockyard.sources.tables import read_table
 
 #: Fingerprints compared together in one block; keys shared by more are split into pairs of blocks.
@@ -35,18 +35,9 @@ def shingle_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: i
     rows = docs.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_col), lower_ascii(F.col(text_col)).alias("_text")
     )
-    split = rows.select("_row", id_col, words(F.col("_text")).alias("_w"))
-    count = F.greatest(F.size("_w") - (shingle - 1), F.lit(1))
-    shifted = [F.slice("_w", i + 1, count).alias(f"w{i}") for i in range(shingle)]
-    grams = split.select("_row", id_col, F.inline_outer(F.arrays_zip(*shifted)))
-    names = [f"w{i}" for i in range(shingle)]
-    present = F.col("w0").isNotNull()
-    hashed = grams.select(
-        "_row",
-        id_col,
-        F.when(present, F.xxhash64(F.concat_ws(" ", *names))).alias("_h"),
-        present.cast("long").alias("_one"),
-    )
+    grams = shingles(rows, ["_row", id_col], F.col("_text"), shingle)
+    present = F.col("shingle").isNotNull().cast("long")
+    hashed = grams.select("_row", id_col, F.xxhash64("shingle").alias("_h"), present.alias("_one"))
     return voted_fingerprint(hashed, ["_row", id_col], "_h", "_one").select(id_col, "fingerprint")
 
 

@@ -111,7 +111,7 @@ def fit(x: np.ndarray, count: np.ndarray, label: np.ndarray, rounds: int = 60, h
         "W": rng.normal(0, FEATURES**-0.5, (FEATURES, hidden)), "b": np.zeros(hidden),
         "V": rng.normal(0, hidden**-0.5, (hidden, gate)), "U": rng.normal(0, hidden**-0.5, (hidden, gate)),
         "w": rng.normal(0, gate**-0.5, gate), "c": rng.normal(0, hidden**-0.5, hidden), "d": np.zeros(1),
-    }
+    }
     learned = ["W", "b", "V", "U", "w", "c", "d"]
     speed, power, step = {k: 0.0 for k in learned}, {k: 0.0 for k in learned}, 0
     begin = np.cumsum(count) - count
@@ -132,7 +132,7 @@ def fit(x: np.ndarray, count: np.ndarray, label: np.ndarray, rounds: int = 60, h
                 "c": v["z"].T @ out, "d": out.sum(keepdims=True), "w": (v["t"] * v["g"]).T @ de,
                 "V": v["h"].T @ dt, "U": v["h"].T @ dg, "b": dh.sum(0),
                 "W": ((x[rows] - m["mean"]) / m["spread"]).T @ dh,
-            }
+            }
             step += 1
             for k in learned:
                 s = slope[k] + 1e-4 * m[k]

@@ -40,6 +40,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def shingles(rows: DataFrame, keys: list[str], text: Column, size: int) -> DataFrame:
+    """``keys`` and ``shingle``: every run of ``size`` words, repeats included, joined by spaces.
+
+    A text of fewer words is one shingle; one without words gives a single NULL.
+    """
+    split = rows.select(*keys, words(text).alias("_words"))
+    count = F.greatest(F.size("_words") - (size - 1), F.lit(1))
+    names = [f"_w{i}" for i in range(size)]
+    shifted = [F.slice("_words", i + 1, count).alias(n) for i, n in enumerate(names)]
+    grams = split.select(*keys, F.inline_outer(F.arrays_zip(*shifted)))
+    return grams.select(*keys, F.when(F.col("_w0").isNotNull(), F.concat_ws(" ", *names)).alias("shingle"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long, without building them; NULL has none."""
     text = F.coalesce(text, F.lit(""))
