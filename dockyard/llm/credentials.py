@@ -9,8 +9,6 @@ endpoints along the text, made by one sweep per direction, never by pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +90,10 @@ def credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return listed.select(id_col, F.transform("_found", lambda s: s.dropFields("place")).alias("found"))
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("found", lambda s: s["kind"].isin(kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -99,6 +101,6 @@ def _listed(spans: Column) -> Column:
 def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials: counts of the certain kinds, and all spans."""
     found = credentials(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
-    base = F.filter("found", lambda s: reduce(Column.__or__, [s["kind"] == k for k in BASE]))
+    counts = [F.size(_of_kinds([k])).cast("long").alias(f"n_{k}") for k in BASE]
+    base = _of_kinds(BASE)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -51,9 +52,14 @@ def test_many_parts_repeated_ids_and_native_plan(spark):
     assert cr.credentials(docs.limit(0)).count() == 0
 
 
-def test_documents_equal_brute_force(spark, small):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    for r in cr.document_credentials(spark, small).collect():
-        base = plain_base(texts[r.doc_id])
+def test_digest_columns_equal_brute_force(spark, tmp_path):
+    texts = [f"{KEY} {TOKEN} password = hunter22", "0123456789abcdef" * 2 + " token:abcdef", "nothing", None, f"{TOKEN}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for r in cr.document_credentials(spark, str(tmp_path)).collect():
+        base = plain_base(texts[r.doc_id] or "")
+        listed = [f"{k}:{s}:{e}" for k, s, e in base]
         assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == k for s in base) for k in cr.BASE)
-        assert set(",".join(f"{k}:{s}:{e}" for k, s, e in base).split(",")) <= set(r.spans.split(",")) | {""}
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(","))
+        assert ("random" in r.spans) == (r.doc_id == 0)
