@@ -70,8 +70,8 @@ def weighted_pagerank(
         delta = checked.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0]
         ranks = checked.select("id", "rank")
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {done} rounds")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 5) -> DataFrame:
@@ -130,6 +130,8 @@ def lloyd_kmeans(points: DataFrame, centers: list[tuple[float, float]], max_iter
         if changed == 0:
             break
         centers = new_centers
+    else:
+        raise RuntimeError(f"points still move between clusters after {max_iter} rounds")
     final = F.array(*[F.struct(F.lit(cx).alias("cx"), F.lit(cy).alias("cy")) for cx, cy in centers])
     return assigned.select("id", "cluster", final[F.col("cluster")].alias("c")).select(
         "id", "cluster", F.col("c.cx").alias("center_x"), F.col("c.cy").alias("center_y")

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockyard.operators.iterative import cut_lineage
+
 _B = "_bucket"
 
 
@@ -154,13 +156,14 @@ def dense_index(df: DataFrame, order: Sequence[str], out: str = "index", partiti
 
     Rows are range-partitioned and sorted on ``order``; each partition's offset is the
     sum of the sizes of the partitions before it (a table of one row per partition).
-    The result should be written or checkpointed before reuse, since range bounds come
-    from sampling.
+    Range bounds come from sampling, so the ranged rows are checkpointed before they are
+    counted: both uses then see the same partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(
         "_pid",

@@ -124,9 +124,13 @@ def table_summary_frame(df: DataFrame, preview: int = 5) -> DataFrame:
     )
 
 
-def table_preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """Up to ``rows`` rows of a table, in no set order."""
-    return df.limit(rows)
+def join_readings(stations: DataFrame, status: DataFrame, join_type: str = "inner") -> DataFrame:
+    """Stations joined to readings by ``join_type``: 'inner', 'left', 'right', 'full', 'semi' or 'anti'.
+
+    'semi' and 'anti' give the stations with and without a reading, each once. NULL ids never match.
+    """
+    left = stations.select("station_id", "name")
+    return left.join(status.select("station_id", "bikes_available", "time"), "station_id", join_type)
 
 
 # ---------------------------------------------------------------------------
@@ -150,17 +154,17 @@ STATUS_IN_PERIOD_SQL = (
     + _PERIOD_SQL.format(t="time")
 )
 
-HOURLY_AVAILABILITY_SQL = (
-    "SELECT b.name, "
-    + _HOUR12_SQL.format(t="a.time")
-    + " AS hour, avg(a.bikes_available) AS avg "
-    "FROM station_status a INNER JOIN stations b ON a.station_id = b.station_id "
-    "WHERE b.landmark = :landmark AND "
-    + _PERIOD_SQL.format(t="a.time")
-    + " GROUP BY b.name, "
-    + _HOUR12_SQL.format(t="a.time")
-    + " ORDER BY avg DESC NULLS LAST, b.name, hour"
+HOURLY_AVAILABILITY_SQL = f"""
+WITH seen AS (
+    SELECT name, landmark, time, bikes_available, {_HOUR12_SQL.format(t="time")} AS hour
+    FROM stations JOIN station_status USING (station_id)
 )
+SELECT name, hour, avg(bikes_available) AS avg
+FROM seen
+WHERE landmark = :landmark AND {_PERIOD_SQL.format(t="time")}
+GROUP BY name, hour
+ORDER BY avg DESC NULLS LAST, name, hour
+"""
 
 
 def register_views(spark: SparkSession, **views: DataFrame) -> None:
@@ -178,6 +182,16 @@ def period_args(year: int = YEAR, month: int = MONTH, first_day: int = FIRST_DAY
 # ---------------------------------------------------------------------------
 
 
+def table_preview(spark: SparkSession, tables_dir: str, table: str = "station_status", rows: int = 5) -> DataFrame:
+    """A few rows of a table, whichever come first."""
+    return tables.read_table(spark, tables_dir, table).limit(rows)
+
+
+def station_readings_any_join(spark: SparkSession, tables_dir: str, join_type: str = "full") -> DataFrame:
+    """Stations with their readings; by default those without a counterpart are kept on both sides."""
+    return join_readings(tables.stations(spark, tables_dir), tables.station_status(spark, tables_dir), join_type)
+
+
 def stations_in_landmark(spark: SparkSession, tables_dir: str, landmark: str = LANDMARK) -> DataFrame:
     """Stations of one landmark by exact text match."""
     return landmark_stations(tables.stations(spark, tables_dir), landmark)

@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.operators.iterative import connected_components, lloyd_kmeans, weighted_pagerank
+from dockyard.operators.iterative import connected_components, cut_lineage, lloyd_kmeans, weighted_pagerank
 from dockyard.plans.trips import distinct_trips
 from dockyard.sources import tables
 
 
 def terminal_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (every non-NULL terminal) and weighted edges start -> end (distinct trips)."""
+    """Nodes (every non-NULL terminal) and weighted edges start -> end (distinct trips).
+
+    Trips are read once, into one row per pair of terminals; nodes and edges come from that.
+    """
     t = distinct_trips(trips.select("trip_id", "start_terminal", "end_terminal"))
-    nodes = (
-        t.select(F.col("start_terminal").alias("id"))
-        .unionByName(t.select(F.col("end_terminal").alias("id")))
-        .where(F.col("id").isNotNull())
-        .distinct()
-    )
-    edges = (
-        t.where(F.col("start_terminal").isNotNull() & F.col("end_terminal").isNotNull())
-        .groupBy(F.col("start_terminal").alias("src"), F.col("end_terminal").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
-    return nodes, edges
+    pairs = t.groupBy(F.col("start_terminal").alias("src"), F.col("end_terminal").alias("dst"))
+    pairs = cut_lineage(pairs.agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull()).distinct()
+    return nodes, pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,8 +48,7 @@ def at_least_partitions(df: DataFrame, partitions: int | None) -> DataFrame:
 
 
 def _trip_ids(spark: SparkSession, tables_dir: str, partitions: int | None) -> DataFrame:
-    ids = distinct_trips(tables.trips(spark, tables_dir).select("trip_id"))
-    return at_least_partitions(ids, partitions)
+    return distinct_trips(at_least_partitions(tables.trips(spark, tables_dir).select("trip_id"), partitions))
 
 
 def uniform_columns(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:

@@ -20,8 +20,12 @@ from dockyard.sources import tables
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip_id (exported copies are exact repeats)."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip_id; ``trips`` must hold that column.
+
+    Exported copies are exact repeats, so whole rows are compared: unlike picking a row per
+    trip_id, that is a hash aggregate and needs no sort.
+    """
+    return trips.dropDuplicates()
 
 
 def round_trip_counts(trips: DataFrame, subscription: str = "Customer") -> DataFrame:

@@ -22,7 +22,7 @@ _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def _payload(value: Column) -> Column:
-    return F.try_parse_json(F.decode(value, "UTF-8"))
+    return F.try_parse_json(F.try_validate_utf8(value.cast("string")))
 
 
 def parse_metric_messages(messages: DataFrame) -> DataFrame:

@@ -15,18 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark knows."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a table's Parquet files as a file stream (new files are picked up as they land)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read a table's Parquet files as a file stream (new files are picked up as they land).
+
+    The table is a folder of part files or a single file. A stream reads folders only, so a
+    single file is read through its parent folder and picked by name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(tables_dir)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None):
@@ -70,12 +83,10 @@ def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`batch_writer`, with their ``batch_id``; empty when none."""
-    try:
-        return spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        fields = schema.fields + [StructField("batch_id", LongType(), True)]
-        return spark.createDataFrame([], StructType(fields))
+    """All rows written by :func:`batch_writer`, with their ``batch_id``; empty before the first batch."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType(), True)]))
+    return spark.read.option("basePath", root).parquet(root)
 
 
 def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,13 +114,16 @@ def snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
     return batch_writer(root)
 
 
+def newest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The number of the newest snapshot that holds rows; None before there is one."""
+    if not exists(spark, root):
+        return None
+    return spark.read.option("basePath", root).parquet(root).agg(F.max("batch_id")).first()[0]
+
+
 def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The newest snapshot written by :func:`snapshot_writer`; empty when there is none."""
-    try:
-        ids = spark.read.option("basePath", root).parquet(root).select("batch_id").distinct()
-        newest = ids.agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        newest = None
+    newest = newest_snapshot(spark, root)
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/batch_id={newest}")

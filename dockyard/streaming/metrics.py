@@ -10,6 +10,9 @@ Windowed counts keep late messages: without a watermark the window state is kept
 and each batch writes the windows it changed (update mode) to a changelog whose
 latest row per window is the current result. The watermark variant emits each
 window once, when it is final, into an exactly-once file sink.
+
+Every job takes ``root``, the folder of its output and checkpoint. Called again with the same
+one it goes on where it stopped and reads only what is new; without one it starts afresh.
 """
 
 from __future__ import annotations
@@ -48,21 +51,21 @@ def ingest_metrics(messages: DataFrame, root: str, checkpoint: str) -> None:
 EVENT_DDL = "partition int, offset bigint, event_time timestamp, value int, broker_time timestamp"
 
 
-def metric_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Consume the metric topic, keep valid events in a table and quarantine the rest."""
-    root = work_folder(spark, "metric_ingest")
+    root = root or work_folder(spark, "metric_ingest")
     ingest_metrics(io.table_stream(spark, tables_dir, "topic_messages"), root, f"{root}/_checkpoint")
     return io.read_batches(spark, f"{root}/events", StructType.fromDDL(EVENT_DDL)).drop("batch_id")
 
 
-def metric_session_windows(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+def metric_session_windows(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, root: str | None = None) -> DataFrame:
     """Activity sessions per topic partition from the topic read as a stream.
 
     The stream lands valid events in a table exactly once (restartable); sessions are
     then derived from that table, so a late message that bridges two sessions merges
     them, which an emitted-once streaming session window could not undo.
     """
-    root = work_folder(spark, "metric_sessions")
+    root = root or work_folder(spark, "metric_sessions")
     ingest_metrics(io.table_stream(spark, tables_dir, "topic_messages"), root, f"{root}/_checkpoint")
     events = io.read_batches(spark, f"{root}/events", StructType.fromDDL(EVENT_DDL)).drop("batch_id")
     valid = events.select(
@@ -114,16 +117,16 @@ def _current_windows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def metric_tumbling_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_tumbling_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Count, mean, min and max metric per one-minute event-time window, late messages kept."""
-    root = work_folder(spark, "metric_tumbling")
+    root = root or work_folder(spark, "metric_tumbling")
     _run_changelog(windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), "1 minute"), root)
     return _current_windows(spark, root)
 
 
-def metric_sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_sliding_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Five-minute metric windows sliding every minute, by event time."""
-    root = work_folder(spark, "metric_sliding")
+    root = root or work_folder(spark, "metric_sliding")
     agg = windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), "5 minutes", "1 minute")
     _run_changelog(agg, root)
     return _current_windows(spark, root).select("window_start", "window_end", "messages", "avg_value")
@@ -147,9 +150,9 @@ def final_windows(messages: DataFrame, watermark: str = "10 minutes", duration:
     )
 
 
-def metric_windows_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_windows_with_watermark(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Final one-minute windows under a ten-minute watermark, appended to a file table."""
-    root = work_folder(spark, "metric_final_windows")
+    root = root or work_folder(spark, "metric_final_windows")
     agg = final_windows(io.table_stream(spark, tables_dir, "topic_messages"))
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", f"{root}/windows")
     io.run_until_drained(writer, f"{root}/_checkpoint")
@@ -168,13 +171,13 @@ def first_copies(messages: DataFrame) -> DataFrame:
 _DEDUP_DDL = "value binary, first struct<timestamp: timestamp, partition: int, offset: bigint>"
 
 
-def metric_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_stream_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Drop re-sent payloads, keeping the earliest copy of each distinct value."""
-    root = work_folder(spark, "metric_dedup")
+    root = root or work_folder(spark, "metric_dedup")
     _run_changelog(first_copies(io.table_stream(spark, tables_dir, "topic_messages")), root)
     cur = io.latest_by_key(io.read_batches(spark, f"{root}/changes", StructType.fromDDL(_DEDUP_DDL)), ["value"])
     return cur.select(
-        "first.partition", "first.offset", "first.timestamp", F.decode("value", "UTF-8").alias("value")
+        "first.partition", "first.offset", "first.timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value")
     )
 
 

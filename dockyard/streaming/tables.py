@@ -5,6 +5,9 @@ checkpoint, and after every micro-batch the complete, updated report is written
 a new snapshot (the report has a bounded size: names x hours, or stations). The
 final report therefore does not depend on how the input was split into batches, and
 a restart neither loses nor double-counts rows.
+
+Every job takes ``root``, the folder of its output and checkpoint. Called again with the same
+one it goes on where it stopped and reads only what is new; without one it starts afresh.
 """
 
 from __future__ import annotations
@@ -42,9 +45,9 @@ def current_hourly_availability(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def status_stream_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_stream_hourly(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The flagship hourly availability maintained over a stream of status readings."""
-    root = work_folder(spark, "status_stream_hourly")
+    root = root or work_folder(spark, "status_stream_hourly")
     state = hourly_availability_state(
         tables.stations(spark, tables_dir), io.table_stream(spark, tables_dir, "station_status")
     )
@@ -56,9 +59,9 @@ def status_stream_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 _COUNTS_DDL = "station string, count bigint"
 
 
-def round_trips_stream_top(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def round_trips_stream_top(spark: SparkSession, tables_dir: str, k: int = 5, root: str | None = None) -> DataFrame:
     """Top Customer round-trip stations maintained over a stream of trips."""
-    root = work_folder(spark, "round_trips_stream")
+    root = root or work_folder(spark, "round_trips_stream")
     counts = round_trip_counts(io.table_stream(spark, tables_dir, "trips"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(io.snapshot_writer(f"{root}/counts"))
     io.run_until_drained(writer, f"{root}/_checkpoint")
