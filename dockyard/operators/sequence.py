@@ -125,11 +125,10 @@ def prior_max(
     """Add ``out`` = max of ``value`` over all rows strictly before each row, per key."""
     key = list(key)
     w = _chunk_window(key, order)
-    data = _with_chunk_ends(_keyed(df, bucket), w)
-    data = data.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    data = data.withColumn("_upto", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    data = _keyed(df, bucket)
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = data.where("_last").select(*key, _B, F.max("_upto").over(wk).alias("_carry"))
+    edges = data.groupBy(*key, _B).agg(F.max(value).alias("_most")).select(*key, _B, F.max("_most").over(wk).alias("_carry"))
+    data = data.withColumn("_in", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     res = data.join(edges, key + [_B], "left")
     both = F.greatest(F.col("_in"), F.col("_carry"))
     return res.select(*[F.col(c) for c in df.columns], both.alias(out))
@@ -142,10 +141,10 @@ def prior_count(
     key = list(key)
     w = _chunk_window(key, order)
     flag = F.coalesce(predicate, F.lit(False)).cast("long")
-    data = _with_chunk_ends(_keyed(df, bucket).withColumn("_hit", flag), w)
-    data = data.withColumn("_upto", F.sum("_hit").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    data = _keyed(df, bucket).withColumn("_hit", flag)
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    edges = data.where("_last").select(*key, _B, F.sum("_upto").over(wk).alias("_carry"))
+    edges = data.groupBy(*key, _B).agg(F.sum("_hit").alias("_hits")).select(*key, _B, F.sum("_hits").over(wk).alias("_carry"))
+    data = data.withColumn("_upto", F.sum("_hit").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     res = data.join(edges, key + [_B], "left")
     before = F.col("_upto") - F.col("_hit") + F.coalesce(F.col("_carry"), F.lit(0))
     return res.select(*_kept(df, False), before.alias(out))

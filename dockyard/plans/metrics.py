@@ -1,8 +1,8 @@
 """Metric topic analytics over a captured topic (batch form).
 
-Per-partition sequences (late arrivals, sessions) use the bucketed operators of
-:mod:`dockyard.operators.sequence`, so a topic partition holding most messages is
-still processed by many tasks.
+Late arrivals use the bucketed operators of :mod:`dockyard.operators.sequence` and sessions
+are built from one row per minute, so a topic partition holding most messages is still
+processed by many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockyard.operators.sequence import last_marker, neighbours, prior_max
+from dockyard.operators.sequence import prior_max
 from dockyard.sources import tables
 from dockyard.sources.topic import valid_metrics
 
@@ -59,31 +59,30 @@ def metric_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(valid_metrics(tables.topic_messages(spark, tables_dir)))
 
 
-def event_hour(micros: str = "event_micros"):
-    """Hour number of an event time in epoch microseconds (the sessions' bucket)."""
-    return F.floor(F.col(micros) / (3600 * _MICROS))
-
-
-def sessions(metrics: DataFrame, gap_seconds: int = 60, partitioned: bool = False) -> DataFrame:
+def sessions(metrics: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Event-time sessions per topic partition: a new one starts after ``gap_seconds`` of silence.
 
-    With ``partitioned`` the input already carries ``_bucket`` = :func:`event_hour` and is
-    hash-partitioned by (partition, _bucket), so the windows reuse that partitioning.
+    Events within one slot of that length always belong together, so each slot becomes one
+    row first. Only these rows, whose number the calendar bounds, are put in order.
     """
-    hour = None if partitioned else event_hour()
-    order = ["event_micros", "offset"]
-    seq = neighbours(metrics, ["partition"], order, hour, prev_cols=["event_micros"], keep_bucket=True)
-    opens = ~F.col("has_prev") | (F.col("event_micros") - F.col("prev_event_micros") >= gap_seconds * _MICROS)
-    seq = seq.withColumn("_open", F.when(opens, F.col("event_micros")))
-    tagged = last_marker(seq, ["partition"], order, None, "_open", "_session")
-    return tagged.groupBy("partition", "_session").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.avg("metric").alias("avg_value"),
+    gap = gap_seconds * _MICROS
+    slots = metrics.groupBy("partition", F.floor(F.col("event_micros") / gap).alias("_slot")).agg(
+        F.min("event_micros").alias("_first"),
         F.max("event_micros").alias("_last"),
-    ).select(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("metric").alias("_total"),
+    )
+    along = Window.partitionBy("partition").orderBy("_slot")
+    silence = F.col("_first") - F.lag("_last").over(along)
+    opened = slots.withColumn("_open", F.when(silence.isNull() | (silence >= gap), F.col("_first")))
+    tagged = opened.withColumn("_session", F.last("_open", ignorenulls=True).over(along))
+    found = tagged.groupBy("partition", "_session").agg(
+        F.sum("_n").alias("messages"), (F.sum("_total") / F.sum("_n")).alias("avg_value"), F.max("_last").alias("_last")
+    )
+    return found.select(
         "partition",
         F.timestamp_micros("_session").alias("session_start"),
-        F.timestamp_micros(F.col("_last") + gap_seconds * _MICROS).alias("session_end"),
+        F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
         "messages",
         "avg_value",
     )

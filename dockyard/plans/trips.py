@@ -282,11 +282,11 @@ def trips_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements of the same results, used by the test-suite as oracles
 # ---------------------------------------------------------------------------
 
-_DUCK_TRIPS = "(SELECT DISTINCT ON (trip_id) * FROM trips)"
+DISTINCT_TRIPS_DUCKDB = "(SELECT DISTINCT ON (trip_id) * FROM trips)"
 _DUCK_WALL = r"'^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{4}) ([0-9]|1[0-9]|2[0-3]):([0-5][0-9])$'"
 
 
-def _duck_wallclock(c: str) -> str:
+def duck_wallclock(c: str) -> str:
     parts = [f"CAST(regexp_extract({c}, {_DUCK_WALL}, {i}) AS INTEGER)" for i in (3, 1, 2, 4, 5)]
     return (
         f"CASE WHEN regexp_matches({c}, {_DUCK_WALL}) THEN "
@@ -302,26 +302,26 @@ GROUP BY 1 ORDER BY count DESC, station LIMIT 5
 
 TRIPS_BY_START_HOUR_DUCKDB = f"""
 SELECT CAST(regexp_extract(start_date, {_DUCK_WALL}, 4) AS INTEGER) AS hour, count(*) AS trips
-FROM {_DUCK_TRIPS} WHERE regexp_matches(start_date, {_DUCK_WALL}) GROUP BY 1 ORDER BY 1
+FROM {DISTINCT_TRIPS_DUCKDB} WHERE regexp_matches(start_date, {_DUCK_WALL}) GROUP BY 1 ORDER BY 1
 """
 
 TRIP_DURATION_BY_SUBSCRIPTION_DUCKDB = f"""
 SELECT subscription, count(*) AS trips, avg(duration) AS avg_duration,
        min(duration) AS min_duration, max(duration) AS max_duration
-FROM {_DUCK_TRIPS} GROUP BY 1
+FROM {DISTINCT_TRIPS_DUCKDB} GROUP BY 1
 """
 
 STATION_PAIR_FLOWS_DUCKDB = f"""
 SELECT start_station, end_station, count(*) AS trips, avg(duration) AS avg_duration
-FROM {_DUCK_TRIPS} WHERE start_station IS NOT NULL AND end_station IS NOT NULL GROUP BY 1, 2
+FROM {DISTINCT_TRIPS_DUCKDB} WHERE start_station IS NOT NULL AND end_station IS NOT NULL GROUP BY 1, 2
 """
 
 STATION_DAILY_NET_FLOW_DUCKDB = f"""
-WITH t AS (SELECT * FROM {_DUCK_TRIPS}),
+WITH t AS (SELECT * FROM {DISTINCT_TRIPS_DUCKDB}),
 m AS (
-  SELECT start_station AS station, CAST({_duck_wallclock('start_date')} AS DATE) AS day, 1 AS dep, 0 AS arr FROM t
+  SELECT start_station AS station, CAST({duck_wallclock('start_date')} AS DATE) AS day, 1 AS dep, 0 AS arr FROM t
   UNION ALL
-  SELECT end_station, CAST({_duck_wallclock('end_date')} AS DATE), 0, 1 FROM t
+  SELECT end_station, CAST({duck_wallclock('end_date')} AS DATE), 0, 1 FROM t
 )
 SELECT station, day, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
        CAST(sum(arr) - sum(dep) AS BIGINT) AS net
@@ -333,22 +333,22 @@ SELECT start_station AS station, count(*) AS trips,
        count(*) FILTER (WHERE start_station = end_station) AS round_trips,
        count(*) FILTER (WHERE start_station = end_station AND subscription = 'Customer') AS customer_round_trips,
        (count(*) FILTER (WHERE start_station = end_station)) / count(*) AS share
-FROM {_DUCK_TRIPS} WHERE start_station IS NOT NULL GROUP BY 1
+FROM {DISTINCT_TRIPS_DUCKDB} WHERE start_station IS NOT NULL GROUP BY 1
 """
 
 BIKE_USAGE_TOP_DUCKDB = f"""
 SELECT bike, count(*) AS trips, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration
-FROM {_DUCK_TRIPS} GROUP BY 1 ORDER BY trips DESC, bike LIMIT 10
+FROM {DISTINCT_TRIPS_DUCKDB} GROUP BY 1 ORDER BY trips DESC, bike LIMIT 10
 """
 
 SUBSCRIBER_ZIP_TOP_DUCKDB = f"""
-SELECT zip_code, count(*) AS trips FROM {_DUCK_TRIPS}
+SELECT zip_code, count(*) AS trips FROM {DISTINCT_TRIPS_DUCKDB}
 WHERE subscription = 'Subscriber' AND zip_code IS NOT NULL
 GROUP BY 1 ORDER BY trips DESC, zip_code LIMIT 10
 """
 
 BIKE_RELOCATIONS_DUCKDB = f"""
-WITH t AS (SELECT *, {_duck_wallclock('start_date')} AS st FROM {_DUCK_TRIPS}),
+WITH t AS (SELECT *, {duck_wallclock('start_date')} AS st FROM {DISTINCT_TRIPS_DUCKDB}),
 s AS (
   SELECT bike, trip_id, start_station,
          lag(trip_id) OVER w AS prev_trip_id, lag(end_station) OVER w AS prev_end,
@@ -360,7 +360,7 @@ FROM s WHERE rn > 1 AND prev_end IS NOT NULL AND start_station IS NOT NULL AND p
 """
 
 TRIPS_UNKNOWN_STATIONS_DUCKDB = f"""
-WITH t AS (SELECT * FROM {_DUCK_TRIPS}),
+WITH t AS (SELECT * FROM {DISTINCT_TRIPS_DUCKDB}),
 u AS (
   SELECT trip_id, start_station AS station, 1 AS s, 0 AS e FROM t
   UNION ALL SELECT trip_id, end_station, 0, 1 FROM t
@@ -373,7 +373,7 @@ FROM k GROUP BY 1
 """
 
 TRIP_TERMINAL_MISMATCH_DUCKDB = f"""
-WITH t AS (SELECT * FROM {_DUCK_TRIPS}),
+WITH t AS (SELECT * FROM {DISTINCT_TRIPS_DUCKDB}),
 e AS (
   SELECT trip_id, 'start' AS side, start_station AS station, start_terminal AS terminal FROM t
   UNION ALL SELECT trip_id, 'end', end_station, end_terminal FROM t
@@ -385,8 +385,8 @@ WHERE e.station IS NOT NULL AND e.terminal IS NOT NULL AND (s.name IS NULL OR s.
 
 TRIP_DATE_VALIDATION_DUCKDB = f"""
 WITH t AS (
-  SELECT trip_id, duration, {_duck_wallclock('start_date')} AS s, {_duck_wallclock('end_date')} AS e
-  FROM {_DUCK_TRIPS}
+  SELECT trip_id, duration, {duck_wallclock('start_date')} AS s, {duck_wallclock('end_date')} AS e
+  FROM {DISTINCT_TRIPS_DUCKDB}
 ),
 p AS (
   SELECT *, CASE
@@ -400,7 +400,7 @@ p AS (
 SELECT trip_id, problem, s AS start_time, e AS end_time, duration FROM p WHERE problem IS NOT NULL
 """
 
-TRIPS_DEDUP_DUCKDB = f"SELECT * FROM {_DUCK_TRIPS}"
+TRIPS_DEDUP_DUCKDB = f"SELECT * FROM {DISTINCT_TRIPS_DUCKDB}"
 
 
 # ---------------------------------------------------------------------------
@@ -459,7 +459,7 @@ def station_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STATION_HOURLY_DEMAND_DUCKDB = f"""
-WITH t AS (SELECT * FROM {_DUCK_TRIPS}),
+WITH t AS (SELECT * FROM {DISTINCT_TRIPS_DUCKDB}),
 m AS (
   SELECT start_station AS station,
          CASE WHEN regexp_matches(start_date, {_DUCK_WALL}) THEN CAST(regexp_extract(start_date, {_DUCK_WALL}, 4) AS INTEGER) END AS hour,

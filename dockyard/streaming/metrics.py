@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockyard.plans.metrics import event_hour, sessions
+from dockyard.plans.metrics import sessions
 from dockyard.session import work_folder
 from dockyard.sources.topic import parse_metric_messages
 from dockyard.streaming import io
@@ -75,10 +75,8 @@ def metric_session_windows(spark: SparkSession, tables_dir: str, gap_seconds: in
         F.unix_micros("event_time").alias("event_micros"),
         F.col("value").alias("metric"),
     )
-    # One row per message (partition, offset), so whole-row dedup after partitioning by
-    # (partition, event hour) is exact and the session windows reuse the partitioning.
-    once = valid.withColumn("_bucket", event_hour()).repartition("partition", "_bucket").dropDuplicates()
-    return sessions(once, gap_seconds, partitioned=True)
+    # A message sent again is a whole-row repeat, so this is a hash aggregate.
+    return sessions(valid.dropDuplicates(), gap_seconds)
 
 
 def _valid_stream(messages: DataFrame) -> DataFrame:

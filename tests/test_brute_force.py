@@ -270,9 +270,45 @@ def test_models_meet_quality_bars(spark, data_root):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_customer", labelCol="label").evaluate(c)
     assert auc >= 0.75
     assert c.where((F.col("p_customer") < 0) | (F.col("p_customer") > 1)).count() == 0
+    p = F.when(F.col("label") == 1, F.col("p_customer")).otherwise(1 - F.col("p_customer"))
+    loss, share = c.agg(-F.avg(F.log(F.greatest(p, F.lit(1e-15)))), F.avg("label")).first()
+    assert loss < -(share * math.log(share) + (1 - share) * math.log(1 - share))
+
     f = models.availability_forecast(spark, folder)
-    mae = f.agg(F.avg(F.abs(F.col("actual") - F.col("predicted")))).first()[0]
-    assert mae is not None and mae > 0
+    history = spark.read.parquet(f"{folder}/station_status.parquet").where(F.col("time") < F.lit("2015-08-01").cast("timestamp"))
+    means = history.dropDuplicates().groupBy("station_id").agg(F.avg("bikes_available").alias("mean"))
+    error = [F.avg(F.abs(F.col("actual") - F.col(c))) for c in ("predicted", "mean")]
+    learned, constant = f.join(means, "station_id").agg(*error).first()
+    assert learned < 0.85 * constant
+
+
+def test_apartment_history(spark, folder):
+    from dockyard.streaming import feeds as stream_feeds
+
+    def reject(text):
+        raise ValueError(text)
+
+    versions = collections.defaultdict(list)
+    for e in sorted(table(folder, "apt_envelopes"), key=lambda e: e["path"].encode()):
+        try:
+            data = json.loads(e["body"], parse_constant=reject)
+        except ValueError:
+            continue
+        data = data.get("DATA") if isinstance(data, dict) else None
+        for r in data if isinstance(data, list) else []:
+            if not isinstance(r, dict) or not isinstance(r.get("complex_id"), str):
+                continue
+            whole = [r.get(k) if type(r.get(k)) is int else None for k in ("units", "built_year")]
+            state, known = (r.get("name"), r.get("gu"), *whole), versions[r["complex_id"]]
+            if not known or known[-1][0] != state:
+                known.append((state, e["path"]))
+    expected = set()
+    for complex_id, known in versions.items():
+        ends = [start for _, start in known[1:]] + [None]
+        expected |= {(complex_id, i + 1, *state, start, end) for i, ((state, start), end) in enumerate(zip(known, ends))}
+    got = [tuple(r) for r in stream_feeds.apartment_history(spark, folder).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert any(r[1] > 1 for r in got)
 
 
 def test_messages_parse_back_to_rows(spark, folder):

@@ -24,6 +24,7 @@ STREAMS = {
     table_streams.status_stream_hourly: "station_status",
     table_streams.round_trips_stream_top: "trips",
     feed_streams.envelope_stream_ingest: "apt_envelopes",
+    feed_streams.apartment_history: "apt_envelopes",
 }
 
 
