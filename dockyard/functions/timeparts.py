@@ -26,6 +26,11 @@ def utc_hour(ts) -> Column:
     return F.pmod(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
+def hour_number(ts) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_HOUR)
+
+
 def utc_date(ts) -> Column:
     """Calendar date of an instant, in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int"))

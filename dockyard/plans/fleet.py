@@ -124,7 +124,7 @@ def _episodes(readings: DataFrame, columns: list[str], order: list[str]) -> Data
     Readings are put in order within an hour only; whether an hour's first zero goes on from
     before is told by the last value of the station's earlier hours.
     """
-    hourly = readings.withColumn("_hour", F.floor(F.unix_micros("time") / _HOUR))
+    hourly = readings.withColumn("_hour", tp.hour_number("time"))
     w = Window.partitionBy("station_id", "_hour").orderBy(*order)
     for c in columns:
         hourly = hourly.withColumn(f"_prev_{c}", F.last(c, ignorenulls=True).over(_before(w)))
@@ -196,7 +196,7 @@ def last_readings(ends: DataFrame, readings: DataFrame) -> DataFrame:
     # Of equal times, readings come first.
     facts = complete.groupBy("station_id", "time").agg(F.max(known).alias("_known")).withColumn("_end", F.lit(False))
     both = ends.withColumn("_end", F.lit(True)).unionByName(facts, allowMissingColumns=True)
-    hour = F.floor(F.unix_micros("time") / _HOUR)
+    hour = tp.hour_number("time")
     found = last_marker(both, ["station_id"], ["time", "_end"], hour, "_known", "reading")
     return found.where("_end").select(*ends.columns, "reading")
 

@@ -34,23 +34,23 @@ def _trip_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def target_encoding(train: DataFrame, key: str, target: str, out: str, prior_weight: float = 20.0) -> DataFrame:
-    """Smoothed mean of ``target`` per ``key`` from training rows: (sum + w * mean) / (n + w).
+def target_encoding(train: DataFrame, key: str, target: str, overall: float, out: str, prior_weight: float = 20.0) -> DataFrame:
+    """Smoothed mean of ``target`` per ``key`` from training rows: (sum + w * overall) / (n + w).
 
     A grouped aggregate, so it scales with the number of keys rather than being bound
-    by a categorical-feature limit; unseen keys fall back to the global mean.
+    by a categorical-feature limit.
     """
-    overall = train.agg(F.avg(target)).first()[0] or 0.0
-    enc = train.groupBy(key).agg(
-        ((F.sum(target) + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias(out)
-    )
-    return enc.withColumn("_prior", F.lit(overall))
+    smoothed = (F.sum(target) + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))
+    return train.groupBy(key).agg(smoothed.alias(out))
+
+
+def _mean(train: DataFrame, target: str) -> float:
+    return train.agg(F.avg(target)).first()[0] or 0.0
 
 
-def _encode(rows: DataFrame, enc: DataFrame, key: str, out: str) -> DataFrame:
-    prior = enc.select("_prior").first()
-    default = prior[0] if prior else 0.0
-    return rows.join(enc.drop("_prior"), key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(default)))
+def _encode(rows: DataFrame, enc: DataFrame, key: str, overall: float, out: str) -> DataFrame:
+    """``rows`` with the encoding of ``key``; keys not seen in training get the overall mean."""
+    return rows.join(enc, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(overall)))
 
 
 _CLASSIFIER_INPUTS = ["log_duration", "hour", "weekday", "weekend", "round_trip", "start_share", "end_share"]
@@ -72,11 +72,14 @@ def subscription_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     test_rows = F.col("trip_id") % 5 == 0
     train = labelled.where(~test_rows)
     test = labelled.where(test_rows)
-    enc_start = target_encoding(train, "start_station", "label", "start_share")
-    enc_end = target_encoding(train, "end_station", "label", "end_share")
+    overall = _mean(train, "label")
+    ends = {"start_station": "start_share", "end_station": "end_share"}
+    shares = {key: target_encoding(train, key, "label", overall, out) for key, out in ends.items()}
 
     def encode(rows: DataFrame) -> DataFrame:
-        return _encode(_encode(rows, enc_start, "start_station", "start_share"), enc_end, "end_station", "end_share")
+        for key, out in ends.items():
+            rows = _encode(rows, shares[key], key, overall, out)
+        return rows
 
     model = Pipeline(
         stages=[
@@ -162,7 +165,8 @@ def trip_duration_model(spark: SparkSession, tables_dir: str, split: str = "2015
     boundary = tp.utc_instant(*[int(x) for x in split.split("-")])
     test_rows = F.col("start_time") >= F.lit(boundary)
     train = f.where(F.col("start_time") < F.lit(boundary))
-    enc = target_encoding(train, "start_station", "label", "station_level")
+    overall = _mean(train, "label")
+    enc = target_encoding(train, "start_station", "label", overall, "station_level")
     model = Pipeline(
         stages=[
             VectorAssembler(
@@ -172,6 +176,6 @@ def trip_duration_model(spark: SparkSession, tables_dir: str, split: str = "2015
             ),
             GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=7),
         ]
-    ).fit(_encode(train, enc, "start_station", "station_level"))
-    scored = model.transform(_encode(f.where(test_rows), enc, "start_station", "station_level"))
+    ).fit(_encode(train, enc, "start_station", overall, "station_level"))
+    scored = model.transform(_encode(f.where(test_rows), enc, "start_station", overall, "station_level"))
     return scored.select("trip_id", F.col("duration").alias("actual"), F.expm1("prediction").alias("predicted"))

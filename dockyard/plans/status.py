@@ -74,15 +74,15 @@ def station_stockout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sequenced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct complete readings, hash-partitioned by (station, UTC day) in a ``_bucket`` column.
+    """Distinct complete readings, hash-partitioned by (station, hour) in a ``_bucket`` column.
 
-    The day is a function of the time, so deduplicating after this partitioning is exact,
-    and the per-(station, day) windows that follow reuse it: the readings move once.
+    The hour is a function of the time, so deduplicating after this partitioning is exact,
+    and the per-(station, hour) windows that follow reuse it: the readings move once.
     """
     complete = tables.station_status(spark, tables_dir).where(
         F.col("station_id").isNotNull() & F.col("time").isNotNull() & F.col("bikes_available").isNotNull()
     )
-    return complete.withColumn("_bucket", tp.utc_date("time")).repartition("station_id", "_bucket").dropDuplicates()
+    return complete.withColumn("_bucket", tp.hour_number("time")).repartition("station_id", "_bucket").dropDuplicates()
 
 
 def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:

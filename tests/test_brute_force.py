@@ -281,6 +281,13 @@ def test_models_meet_quality_bars(spark, data_root):
     learned, constant = f.join(means, "station_id").agg(*error).first()
     assert learned < 0.85 * constant
 
+    d = models.trip_duration_model(spark, folder).cache()
+    typical = trips.distinct_trips(spark.read.parquet(f"{folder}/trips.parquet")).join(d.select("trip_id"), "trip_id", "left_anti")
+    middle = typical.agg(F.median("duration")).first()[0]
+    error = [F.avg(F.abs(F.log1p("actual") - F.log1p(c))) for c in (F.col("predicted"), F.lit(middle))]
+    learned, constant = d.where("actual >= 0").agg(*error).first()
+    assert learned < 0.95 * constant
+
 
 def test_apartment_history(spark, folder):
     from dockyard.streaming import feeds as stream_feeds
