@@ -148,11 +148,12 @@ def mixture(
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """``docs`` with every row as often as the mixture takes it, none at all included."""
-    copies = mixture(docs, id_col, text_col, source_col, **options).where("copies > 0")
-    copies = copies.select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    taken = docs.join(copies, same)
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_nth")).drop("_nth")
+    copies = mixture(docs, id_col, text_col, source_col, **options).where("copies > 0").select("id", "source", "copies")
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    same = F.col(names[id_col]).eqNullSafe(F.col("id")) & F.col(names[source_col]).eqNullSafe(F.col("source"))
+    taken = docs.toDF(*names.values()).join(copies, same)
+    each = taken.select(*names.values(), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("nth"))
+    return each.drop("nth").toDF(*docs.columns)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

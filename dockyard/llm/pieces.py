@@ -194,13 +194,17 @@ def with_text(docs: DataFrame, model_file: str, pieces_col: str = "pieces", out:
 
 
 def encoded_documents(docs: DataFrame, model_file: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``pieces``, ``n_pieces`` and ``round_trip`` in place of the text."""
+    """``docs`` with ``pieces``, ``n_pieces`` and ``round_trip`` in place of the text.
+
+    Columns that already have one of these names are replaced.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    both = with_text(with_pieces(docs, model_file, text_col), model_file)
-    same = F.col("decoded") == F.coalesce(text_col, F.lit(""))
-    return both.select(
-        *[c for c in docs.columns if c != text_col], "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip")
-    )
+    made = ["pieces", "n_pieces", "round_trip"]
+    kept = [c for c in docs.columns if c not in (text_col, *made)]
+    inner = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(kept)])
+    both = with_text(with_pieces(inner, model_file), model_file)
+    same = F.col("decoded") == F.col("text")
+    return both.select(*inner.columns[1:], "pieces", F.size("pieces"), same).toDF(*kept, *made)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
