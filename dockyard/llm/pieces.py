@@ -12,18 +12,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.sources.tables import read_table
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Words whose paths are remembered at a time in a task.
+#: Words whose paths are remembered at a time in a task, and pairs of pieces whose arcs are.
 REMEMBERED = 300_000
 
 
@@ -54,9 +58,12 @@ def compile_model(model_file: str) -> SimpleNamespace:
         raise ValueError("pieces that go on after a space are not supported")
     ranks = {p: -model.get_score(i) for p, i in ids.items() if len(p) > 1}
     parts = {p: merge for p in ranks if (merge := _last_merge(p, ranks))}
-    reach: dict[str, int] = {}
+    lengths: dict[str, set[int]] = {}
     for p in parts:
-        reach[p[:2]] = max(len(p), reach.get(p[:2], 1))
+        lengths.setdefault(p[:3], {1}).add(len(p))
+    for start, known in lengths.items():
+        if start[:2] in parts:
+            known.add(2)
     surface = [b""] * model.vocab_size()
     for p, i in ids.items():
         surface[i] = p.replace(MARK, " ").encode()
@@ -68,7 +75,7 @@ def compile_model(model_file: str) -> SimpleNamespace:
         byte=byte,
         rank={p: ranks[p] for p in parts},
         parts=parts,
-        reach=reach,  # longest piece by its first two characters
+        lengths={start: sorted(known, reverse=True) for start, known in lengths.items()},  # by a piece's first characters, up to three
         surface=surface,
         alone="".join(c for c in map(chr, range(32)) if c not in joined),
     )
@@ -102,15 +109,13 @@ class Encoder:
 
         Of equal merges the left one goes first.
         """
-        known = self.arcs.get((left, right))
-        if known is None:
-            rank = self.machine.rank
-            known = self.arcs[left, right] = not any(
-                (merged := rank.get(a + b)) is not None and merged < a_until and merged <= b_until
-                for a, a_until in self._rim(left, 1)
-                for b, b_until in self._rim(right, 0)
-            )
-        return known
+        rank, right_rim = self.machine.rank, self._rim(right, 0)
+        apart = self.arcs[left, right] = not any(
+            (merged := rank.get(a + b)) is not None and merged < a_until and merged <= b_until
+            for a, a_until in self._rim(left, 1)
+            for b, b_until in right_rim
+        )
+        return apart
 
     def path(self, word: str) -> bytes:
         """Piece ids of one word, as 32-bit integers.
@@ -119,34 +124,43 @@ class Encoder:
         pieces first, and ends with the first path that reaches the end. A place from
         which none did is not tried again.
         """
-        machine, n = self.machine, len(word)
-        rank, reach = machine.rank, machine.reach
-        path, at, stuck = [], 0, set()
-        most = reach.get(word[:2], 1)
+        machine, arcs, n = self.machine, self.arcs, len(word)
+        rank, lengths = machine.rank, machine.lengths
+        path, last, at, stuck, below = [], "", 0, set(), n + 1
         while at < n:
-            for length in range(min(most, n - at), 0, -1):
-                piece = word[at : at + length]
-                if (length == 1 or piece in rank) and at + length not in stuck and (not at or self._apart(path[-1], piece)):
-                    path.append(piece)
-                    at += length
-                    most = reach.get(word[at : at + 2], 1)
-                    break
+            for length in lengths.get(word[at : at + 3]) or lengths.get(word[at : at + 2], (1,)):
+                end = at + length
+                if length >= below or end > n or end in stuck:
+                    continue
+                piece = word[at:end]
+                if length > 3 and piece not in rank:
+                    continue
+                if at:
+                    apart = arcs.get((last, piece))
+                    if not (self._apart(last, piece) if apart is None else apart):
+                        continue
+                path.append(piece)
+                last, at, below = piece, end, n + 1
+                break
             else:
                 stuck.add(at)
-                most = len(path[-1]) - 1
-                at -= len(path.pop())
+                below = len(path.pop())
+                at -= below
+                last = path[-1] if path else ""
         ids: list[int] = []
         for piece in path:
             known = machine.id.get(piece)
             ids += [known] if known is not None else [machine.byte[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a text, as 32-bit integers; none for an empty text."""
         if not text:
             return b""
         if len(self.paths) > REMEMBERED:
-            self.paths, self.arcs = {}, {}
+            self.paths = {}
+        if len(self.arcs) > REMEMBERED:
+            self.arcs = {}
         found, paths = self.word.findall(MARK + text.replace(" ", MARK)), self.paths
         for word in set(found).difference(paths):
             paths[word] = self.path(word)
@@ -160,20 +174,32 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
+def _texts(lists: pa.Array, surface: list[bytes]) -> pa.Array:
+    """The texts that lists of piece ids stand for."""
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    texts = (b"".join([surface[i] for i in ids[a:b].tolist()]) for a, b in zip(ends, ends[1:]))
+    return pa.array([t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
+
+
+def _encoder(machine: Broadcast) -> Callable[[pa.Array], pa.Array]:
+    """Function from texts to lists of piece ids, whose encoder is made once in each task."""
+    made: list[Encoder] = []
+
+    def encode(texts: pa.Array) -> pa.Array:
+        if not made:
+            made.append(Encoder(machine.value))
+        return _lists([made[0].encode(t.as_py()) for t in texts])
+
+    return encode
+
+
 def with_pieces(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of ``text_col`` in the array column ``out``.
 
     The ids are those of the model's own BPE encoding. NULL and empty texts have none. The
     compiled model, whose size the vocabulary bounds, is broadcast.
     """
-    machine = docs.sparkSession.sparkContext.broadcast(compile_model(model_file))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        if "encoder" not in in_task:
-            in_task["encoder"] = Encoder(machine.value)
-        return _lists([in_task["encoder"].encode(t.as_py()) for t in texts])
-
-    in_task: dict = {}
+    encode = _encoder(docs.sparkSession.sparkContext.broadcast(compile_model(model_file)))
     return docs.withColumn(out, F.arrow_udf(encode, "array<int>")(F.coalesce(text_col, F.lit(""))))
 
 
@@ -185,10 +211,7 @@ def with_text(docs: DataFrame, model_file: str, pieces_col: str = "pieces", out:
     surface = docs.sparkSession.sparkContext.broadcast(compile_model(model_file).surface)
 
     def decode(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-        known = surface.value
-        texts = [b"".join([known[i] for i in ids[a:b].tolist()]) for a, b in zip(ends, ends[1:])]
-        return pa.array([t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
+        return _texts(lists, surface.value)
 
     return docs.withColumn(out, F.arrow_udf(decode, "string")(F.coalesce(pieces_col, F.array().cast("array<int>"))))
 
@@ -196,15 +219,23 @@ def with_text(docs: DataFrame, model_file: str, pieces_col: str = "pieces", out:
 def encoded_documents(docs: DataFrame, model_file: str | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``pieces``, ``n_pieces`` and ``round_trip`` in place of the text.
 
-    Columns that already have one of these names are replaced.
+    ``round_trip`` says whether the pieces decode to the same text, which the encoding task
+    itself checks. Columns that already have one of these names are replaced.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    machine = docs.sparkSession.sparkContext.broadcast(compile_model(model_file))
+    encode = _encoder(machine)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        lists = encode(texts)
+        same = pc.equal(_texts(lists, machine.value.surface), texts.cast(pa.string()))
+        return pa.StructArray.from_arrays([lists, same], ["pieces", "same"])
+
     made = ["pieces", "n_pieces", "round_trip"]
     kept = [c for c in docs.columns if c not in (text_col, *made)]
-    inner = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(kept)])
-    both = with_text(with_pieces(inner, model_file), model_file)
-    same = F.col("decoded") == F.col("text")
-    return both.select(*inner.columns[1:], "pieces", F.size("pieces"), same).toDF(*kept, *made)
+    found = F.arrow_udf(both_ways, "struct<pieces:array<int>,same:boolean>")(F.coalesce(text_col, F.lit("")))
+    inner = docs.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(kept)], found.alias("found"))
+    return inner.select(*inner.columns[:-1], "found.pieces", F.size("found.pieces"), "found.same").toDF(*kept, *made)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
