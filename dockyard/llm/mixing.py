@@ -5,11 +5,17 @@ times for sure, and once more with the probability that is left. The cube method
 those probabilities to 0 or 1: it moves three of them at a time in the one direction that
 changes neither the expected words nor the expected documents, until one reaches 0 or 1.
 At most two open probabilities remain per block of documents; these go on to a next,
-much smaller pass, and only the last two of a whole source are rounded.
+much smaller pass, and the last two are rounded.
+
+Beside short documents a long one can hardly move, so it would stay open and be rounded by
+up to half its words. Sizes are therefore settled from the longest to the shortest, each
+power of two by itself, and the words one size misses set the probabilities of all shorter
+documents. What a source misses in the end is a part of one of its short documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -85,18 +91,85 @@ def _land(p: np.ndarray, size: np.ndarray) -> np.ndarray:
     return p
 
 
+def _chances(n, words, squares, low, high, want_words, want_docs):
+    """``base`` and ``slope``: taken with probability base + slope * size, documents give the wanted words.
+
+    They also give the wanted number of documents, or come as near to it as probabilities from
+    0 to 1 allow. The documents are known by their number, the sums of their sizes and of the
+    squares, and the least and greatest size. Takes numbers or arrays of them.
+    """
+    some = np.maximum(words, 1.0)
+    even = np.clip(np.where(words > 0, want_words / some, want_docs / np.maximum(n, 1)), 0.0, 1.0)
+    # Turning the line around this size leaves the words as they are.
+    pivot = squares / some
+    above, below = np.maximum(high - pivot, 1e-9), np.maximum(pivot - low, 1e-9)
+    turn = words - n * pivot
+    slope = np.where(turn < -1e-9 * some, (want_docs - n * even) / np.minimum(turn, -1e-9), 0.0)
+    slope = np.clip(slope, -np.minimum(even / above, (1 - even) / below), np.minimum((1 - even) / above, even / below))
+    return even - slope * pivot, slope
+
+
+def _fall(p: np.ndarray, size: np.ndarray, tier: np.ndarray, seed: int) -> np.ndarray:
+    """Settle all of ``p`` from the highest tier to the lowest; lower tiers make up what a higher one misses."""
+    for t in np.unique(tier)[::-1]:
+        own, rest = tier == t, tier < t
+        want_words, want_docs = (p * size)[own | rest].sum(), p[own | rest].sum()
+        p[own] = _land(_flight(p[own], size[own], seed), size[own])
+        if rest.any():
+            left = size[rest]
+            base, slope = _chances(
+                left.size, left.sum(), (left * left).sum(), left.min(), left.max(),
+                want_words - (p * size)[own].sum(), want_docs - p[own].sum(),
+            )
+            p[rest] = _whole(base + slope * left)
+    return p
+
+
+def _whole(p: np.ndarray) -> np.ndarray:
+    """Probabilities with those that rounding errors keep from 0 or 1 put there."""
+    return np.where(p < 1e-9, 0.0, np.where(p > 1.0 - 1e-9, 1.0, p))
+
+
 def _settle(units: DataFrame, last: bool) -> DataFrame:
-    """Run the flight in every (source, block); in the last pass also the landing."""
+    """Run the flight in every (source, block); the last pass settles all that is left."""
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "id", "size"], kind="stable")
-        size = rows["size"].to_numpy(np.float64)
-        p = _flight(rows["p"].to_numpy(np.float64), size, abs(int(rows["order"].iloc[0])))
-        return rows.assign(p=_land(p, size) if last else p)
+        size, seed = rows["size"].to_numpy(np.float64), abs(int(rows["order"].iloc[0]))
+        p = _whole(rows["p"].to_numpy(np.float64))
+        return rows.assign(p=_fall(p, size, rows["tier"].to_numpy(), seed) if last else _flight(p, size, seed))
 
     return units.groupBy("source", "block").applyInPandas(settle, units.schema)
 
 
+def _settle_blocks(open_: DataFrame, most_blocks: int, block: int) -> DataFrame:
+    """Settle all documents of ``open_``, pass by pass, until each source fits into one block."""
+    settled = []
+    while True:
+        passed = stored(_settle(open_, last=most_blocks == 1), "settled-probabilities")
+        settled.append(passed.where(F.col("p").isin(0.0, 1.0)))
+        if most_blocks == 1:
+            return reduce(DataFrame.unionByName, settled)
+        # Two open documents a block at most: this many blocks fit into one of the next pass.
+        joined = block // 2
+        open_ = passed.where(~F.col("p").isin(0.0, 1.0)).withColumn("block", F.floor(F.col("block") / joined))
+        most_blocks = -(-most_blocks // joined)
+
+
+def _runs(crowds: list[tuple[int, int]], block: int) -> list[tuple[int, int, int]]:
+    """Highest tier, lowest tier and documents of what is settled together, from (tier, documents).
+
+    Tiers share a run while they fit into one block; a larger tier is a run of its own.
+    """
+    runs: list[tuple[int, int, int]] = []
+    for tier, n in sorted(crowds, reverse=True):
+        if runs and runs[-1][2] + n <= block:
+            runs[-1] = (runs[-1][0], tier, runs[-1][2] + n)
+        else:
+            runs.append((tier, tier, n))
+    return runs
+
+
 def mixture(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -116,32 +189,47 @@ def mixture(
     words = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
     )
-    units = stored(words.groupBy("id", "source").agg(F.sum("size").alias("size")), "document-sizes")
-    targets = stored(source_targets(units, weights, share, most), "source-targets")
-    counts = units.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).withColumnRenamed("source", "s")
+    sized = words.groupBy("id", "source").agg(F.sum("size").alias("size"))
+    # Tier: the number of binary digits of the size.
+    units = stored(sized.withColumn("tier", F.length(F.bin("size"))), "document-sizes")
+    tiers = units.groupBy("source", "tier").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), F.sum(F.col("size").cast("double") * F.col("size")).alias("squares"),
+        F.min("size").alias("low"), F.max("size").alias("high"),
+    )
+    tiers = stored(tiers, "size-tiers")
+    counts = tiers.groupBy("source").agg(F.sum("n").alias("n")).withColumnRenamed("source", "s")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = source_targets(tiers.select("source", F.col("words").alias("size")), weights, share, most)
     targets = targets.join(counts, F.col("source").eqNullSafe(F.col("s"))).select(
-        "s", "source_size", "target", F.floor(ratio).cast("long").alias("sure"), (ratio - F.floor(ratio)).alias("p"), "blocks"
+        "s", "source_size", "target", F.floor(ratio).cast("long").alias("sure"), (ratio - F.floor(ratio)).alias("p"), "n"
     )
+    targets = stored(targets, "source-targets")
+    chances = F.pandas_udf(lambda *sums: pd.DataFrame(dict(zip(("base", "slope"), _chances(*sums)))), "base double, slope double")
     order = F.xxhash64("id", "source")
-    open_ = units.join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
-        "id", "source", "size", "p", order.alias("order"), F.pmod(order, F.col("blocks")).alias("block")
-    )
-    most_blocks = targets.agg(F.max("blocks")).first()[0] or 1
+    wanted = targets.select("s", (F.col("p") * F.col("source_size")).alias("want_words"), (F.col("p") * F.col("n")).alias("want_docs"))
     settled = []
-    while True:
-        passed = stored(_settle(open_, last=most_blocks == 1), "settled-probabilities")
-        settled.append(passed.where(F.col("p").isin(0.0, 1.0)))
-        if most_blocks == 1:
-            break
-        # Two open documents a block at most: this many blocks fit into one of the next pass.
-        joined = block // 2
-        open_ = passed.where(~F.col("p").isin(0.0, 1.0)).withColumn("block", F.floor(F.col("block") / joined))
-        most_blocks = -(-most_blocks // joined)
-    taken = settled[0]
-    for more in settled[1:]:
-        taken = taken.unionByName(more)
-    return taken.join(targets.drop("p", "blocks"), F.col("source").eqNullSafe(F.col("s"))).select(
+    crowds = [tuple(r) for r in tiers.groupBy("tier").agg(F.max("n")).collect()]
+    for high, low, crowd in _runs(crowds, block) or [(0, 0, 0)]:
+        own = F.sum(F.when(F.col("tier") >= low, F.col("n")).otherwise(0))
+        rest = tiers.where(F.col("tier") <= high).groupBy("source").agg(
+            *[F.sum(c).cast("double").alias(c) for c in ("n", "words", "squares")],
+            F.min("low").cast("double").alias("low"), F.max("high").cast("double").alias("high"),
+            F.greatest(F.ceil(own / block), F.lit(1)).alias("blocks"),
+        )
+        line = chances("n", "words", "squares", "low", "high", "want_words", "want_docs")
+        lines = rest.join(wanted, F.col("source").eqNullSafe(F.col("s"))).select("s", "blocks", line.alias("line"))
+        open_ = units.where(F.col("tier").between(low, high)).join(lines, F.col("source").eqNullSafe(F.col("s"))).select(
+            "id", "source", "size", "tier", (F.col("line.base") + F.col("line.slope") * F.col("size")).alias("p"),
+            order.alias("order"), F.pmod(order, F.col("blocks")).alias("block"),
+        )
+        settled.append(_settle_blocks(open_, max(1, -(-crowd // block)), block))
+        got = settled[-1].groupBy("source").agg(F.sum(F.col("p") * F.col("size")).alias("words"), F.sum("p").alias("docs"))
+        wanted = wanted.join(got, F.col("source").eqNullSafe(F.col("s")), "left").select(
+            "s", *[(F.col(f"want_{c}") - F.coalesce(c, F.lit(0.0))).alias(f"want_{c}") for c in ("words", "docs")]
+        )
+        wanted = stored(wanted, "words-still-wanted")
+    taken = reduce(DataFrame.unionByName, settled)
+    return taken.join(targets.drop("p", "n"), F.col("source").eqNullSafe(F.col("s"))).select(
         "id", "source", "size", "source_size", "target", (F.col("sure") + F.col("p").cast("long")).alias("copies")
     )
 

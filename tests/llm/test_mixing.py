@@ -49,6 +49,17 @@ def test_sources_meet_their_targets_in_words_and_documents(spark, block):
     assert {r.copies for r in rows} <= {0, 1, 2}
 
 
+@pytest.mark.parametrize("block", [100, 10_000])
+def test_short_documents_make_up_for_a_long_one(spark, block):
+    sizes = {"even": [200_000] + [400] * 500, "steps": [90_000, 70_000] + [3_000] * 9 + [300] * 900}
+    rows = [(i, "w " * n, s) for s, all_ in sizes.items() for i, n in enumerate(all_)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for s, all_ in sizes.items():
+        found = mixing.mixture(docs.where(F.col("source") == s), block=block).collect()
+        assert len(found) == len(all_) and found[0].target == 1.5 * sum(all_)
+        assert abs(sum(r.copies * r.size for r in found) - found[0].target) <= min(all_)
+
+
 def test_mixed_rows_repeat_whole_documents(spark):
     docs = documents(spark, 300).withColumn("copies", F.lit("clash"))
     copies = {r.id: r.copies for r in mixing.mixture(docs).collect()}
