@@ -2,7 +2,7 @@
 
 Some forms are secrets by themselves: an assignment to a password or key, an access key, a
 long hex string. Others mean little alone: a login, an address of a service, a bare random
-token. Credentials have several parts, so a weak part is reported where the parts that
+token, the user and the password inside an address. Credentials have several parts, so a weak part is reported where the parts that
 complete it lie within the same scope: an interval join of identifiers, secrets and
 endpoints along the text, made by one sweep per direction, never by pairs.
 """
@@ -17,6 +17,16 @@ from dockyard.sources.tables import read_table
 #: Characters that may lie between the parts of one credential.
 SCOPE = 300
 
+#: Characters of base64 and of its form for URLs.
+_TOKEN = "[A-Za-z0-9+/_-]"
+#: A bare token: 40 characters of base64, or 20 and more of either form, padding included, that look
+#: random. Words and paths seldom go from lower to upper case or between letters and digits.
+_RANDOM = (
+    r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+    rf"|(?<![A-Za-z0-9+/=_-])(?!AKIA[A-Z0-9]{{16,}}+(?![a-z+/_-]))(?={_TOKEN}{{20}})"
+    rf"(?=(?:{_TOKEN}*?(?:[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z]))){{4}}){_TOKEN}++={{0,2}}(?!=)"
+)
+
 #: Kind, role, whether it counts alone, and pattern, in the order in which equal starts are listed.
 KINDS = [
     ("assign", "secret", True, r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
@@ -24,7 +34,9 @@ KINDS = [
     ("hex", "secret", True, r"[0-9a-f]{24,}"),
     ("login", "identifier", False, r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""),
     ("endpoint", "endpoint", False, r"""(?i:https?|wss?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""),
-    ("random", "secret", False, r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    ("random", "secret", False, _RANDOM),
+    ("url_user", "identifier", False, r"""(?<=://)[^\s/?#:@"'<>]+(?=:[^\s/?#"'<>]+@)"""),
+    ("url_password", "secret", False, r"""(?<=:)(?=[^\s/?#"'<>]+@)(?<=://[^\s/?#:@"'<>]{0,2000}:)[^\s/?#"'<>]+(?=@)"""),
 ]
 BASE = [k for k, _, alone, _ in KINDS if alone]
 #: Shortest value of an assignment that counts. Shorter ones still use up their text.

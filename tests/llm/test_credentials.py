@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 
 from dockyard.llm import credentials as cr
 
@@ -43,6 +44,27 @@ def test_weak_parts_need_what_completes_them(spark):
     assert kinds == [[], [], [], ["access", "random"], ["access"], ["endpoint", "login", "random"], [], ["endpoint", "login", "assign"]]
 
 
+def test_bare_tokens_of_many_forms(spark):
+    rng = random.Random(5)
+    url, login = "https://db.example.com/x", "user=alice"
+    base64, for_urls = string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_"
+    tokens = ["".join(rng.choices(a, k=n)) + pad for a in (base64, for_urls) for n in (24, 32, 43, 64, 86) for pad in ("", "=", "==")]
+    plain = ["how-to-make-the-best-pizza-2023", "internationalization", "com/2023/10/15/some/long/article", "AbstractUserAccountProvider"]
+    found = spans(spark, [f"{url} {login} {t} end" for t in tokens + plain] + tokens)
+    at = len(f"{url} {login} ")
+    for t, got in zip(tokens, found):
+        assert got == [("endpoint", 0, len(url)), ("login", len(url) + 1, at - 1), ("random", at, at + len(t))], t
+    assert not any(found[len(tokens) :])
+
+
+def test_user_and_password_inside_an_address(spark):
+    texts = ["postgres://admin:S3cretPw@db/prod", "see redis://bob:p@ss@cache:6379/0 now", "http://example.com:8080/a@b", "https://x.org/?to=a:b@c", "mailto:bob@example.com"]
+    found = [[(k, t[s:e]) for k, s, e in got] for t, got in zip(texts, spans(spark, texts))]
+    assert found[0] == [("endpoint", texts[0]), ("url_user", "admin"), ("url_password", "S3cretPw")]
+    assert found[1] == [("endpoint", "redis://bob:p@ss@cache:6379/0"), ("url_user", "bob"), ("url_password", "p@ss")]
+    assert found[2:] == [[], [], []]
+
+
 def test_many_parts_repeated_ids_and_native_plan(spark):
     text = f"{TOKEN} " * 3000 + KEY
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x")], "doc_id long, text string")
