@@ -176,15 +176,19 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4
 ) -> DataFrame:
-    """``docs`` with one document of each group left: the one with the smallest id.
+    """``docs`` with one document of each group left: the one with the smallest id, NULL last.
 
-    Rows that repeat an id count as one document; one of them stays. Rows without an id
-    cannot be told apart and all stay.
+    Rows are one document when both id and text are equal; one of them stays. Unrelated
+    texts that share an id, or have none, are documents of their own.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    keep = found.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    named = docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    id_, text = F.col(names[id_col]), F.coalesce(names[text_col], F.lit(""))
+    # Two hashes with different seeds stand for the text.
+    key = F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
+    keyed = docs.toDF(*names.values()).withColumn("key", key)
+    found = near_duplicates(keyed, "key", names[text_col], shingle, radius)
+    keep = found.where(F.col("key") == F.col("component_id")).select("key")
+    return keyed.join(keep, "key", "left_semi").dropDuplicates(["key"]).drop("key").toDF(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

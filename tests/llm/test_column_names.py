@@ -37,7 +37,7 @@ def scored(docs):
 @pytest.mark.parametrize(
     "operator, made, count",
     [
-        (near_duplicates.drop_near_duplicates, [], 4),
+        (near_duplicates.drop_near_duplicates, [], 3),
         (exact_duplicates.drop_exact_duplicates, [], 3),
         (mixing.mix_documents, [], None),
         (scored, ["score"], 7),

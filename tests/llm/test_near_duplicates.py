@@ -55,7 +55,14 @@ def test_odd_texts(spark):
     assert [got[i].component_id for i in (1, 2, 3, 4, 5)] == [1, 1, 1, 4, 4]
     assert near.near_duplicates(docs.limit(0)).count() == 0
     kept = near.drop_near_duplicates(docs.unionByName(docs).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 6, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 4, 6, 7]
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids_are(spark):
+    a, b, c = ("".join(f"{w}{i} " for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(1, a), (1, b), (2, b.upper()), (None, a), (None, c), (None, c.upper()), (None, c), (3, None), (None, "")]
+    kept = near.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), (r.text or "")[:3].lower()) for r in kept) == [(0, "blu"), (1, "gre"), (1, "red"), (3, "")]
 
 
 @pytest.mark.parametrize("block", [8, near.BLOCK])
