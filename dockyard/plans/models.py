@@ -95,7 +95,7 @@ def availability_forecast(spark: SparkSession, tables_dir: str, split: str = "20
     """Forecast bikes available from station, weekday and hour; trained before ``split``.
 
     The model is a table of medians of bikes available per (station, weekday, hour),
-    backed off to (station, hour) and then the station median where a cell is empty;
+    backed off to (station, hour), the station and then all stations where a cell is empty;
     the median minimises absolute error. Fitting and scoring are grouped aggregates
     and joins on bounded tables (stations x 168 cells).
     """
@@ -115,6 +115,7 @@ def availability_forecast(spark: SparkSession, tables_dir: str, split: str = "20
     cell = train.groupBy("station_id", "weekday", "hour").agg(med.alias("p_cell"))
     hourly = train.groupBy("station_id", "hour").agg(med.alias("p_hour"))
     station = train.groupBy("station_id").agg(med.alias("p_station"))
+    overall = train.agg(med).scalar()
     scored = (
         test.join(cell, ["station_id", "weekday", "hour"], "left")
         .join(hourly, ["station_id", "hour"], "left")
@@ -124,7 +125,7 @@ def availability_forecast(spark: SparkSession, tables_dir: str, split: str = "20
         "station_id",
         "time",
         F.col("bikes_available").alias("actual"),
-        F.coalesce("p_cell", "p_hour", "p_station").alias("predicted"),
+        F.coalesce("p_cell", "p_hour", "p_station", overall).alias("predicted"),
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockyard.functions.jsontext import before_end_mark, ends_in_mark
 from dockyard.operators.evaluate import with_columns_once
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -22,7 +23,8 @@ _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def _payload(value: Column) -> Column:
-    return F.try_parse_json(F.try_validate_utf8(value.cast("string")))
+    """The message as the first element of a list; the end mark follows if it is exactly one JSON value."""
+    return F.try_parse_json(before_end_mark(F.try_validate_utf8(value.cast("string"))))
 
 
 def parse_metric_messages(messages: DataFrame) -> DataFrame:
@@ -32,14 +34,16 @@ def parse_metric_messages(messages: DataFrame) -> DataFrame:
     fields = with_columns_once(
         parsed,
         {
-            "_et_type": F.schema_of_variant(F.try_variant_get(doc, "$.event_time", "variant")),
-            "_mv_type": F.schema_of_variant(F.try_variant_get(doc, "$.value", "variant")),
-            "_metric": F.try_variant_get(doc, "$.value", "int"),
-            "_seconds": F.try_variant_get(doc, "$.event_time", "decimal(24,6)"),
+            "_et_type": F.schema_of_variant(F.try_variant_get(doc, "$[0].event_time", "variant")),
+            "_mv_type": F.schema_of_variant(F.try_variant_get(doc, "$[0].value", "variant")),
+            "_metric": F.try_variant_get(doc, "$[0].value", "int"),
+            "_whole": ends_in_mark(F.size(F.try_variant_get(doc, "$", "array<variant>")), F.try_variant_get(doc, "$[1]", "string")),
+            "_seconds": F.try_variant_get(doc, "$[0].event_time", "decimal(24,6)"),
         },
     )
     valid = (
-        F.coalesce(F.col("_et_type").rlike(_NUMERIC), F.lit(False))
+        F.col("_whole")
+        & F.coalesce(F.col("_et_type").rlike(_NUMERIC), F.lit(False))
         & F.coalesce(F.col("_mv_type").rlike(_INTEGER), F.lit(False))
         & F.coalesce(F.col("_metric").between(0, 100), F.lit(False))
     )

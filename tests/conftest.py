@@ -36,10 +36,3 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def write_tables(spark, folder, **frames):
-    """Write small test DataFrames as ``<folder>/<name>.parquet`` tables."""
-    for name, df in frames.items():
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
-    return folder

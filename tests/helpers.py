@@ -1,6 +1,7 @@
 import datetime as dt
 import decimal
 import math
+import os
 
 
 def norm(v):
@@ -26,3 +27,10 @@ def _key(row):
 def rows(records):
     """Normalised, sorted multiset of rows."""
     return sorted((tuple(norm(x) for x in r) for r in records), key=_key)
+
+
+def write_tables(spark, folder, **frames):
+    """Write small test DataFrames as ``<folder>/<name>.parquet`` tables."""
+    for name, df in frames.items():
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder

@@ -3,8 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import write_tables
-from helpers import norm
+from helpers import norm, write_tables
 from dockyard.plans import availability, feeds, landing, text, trips
 from dockyard.sources import envelopes as env
 

@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import write_tables
+from helpers import write_tables
 from dockyard.plans import availability
 from dockyard.sources.topic import parse_metric_messages
 from dockyard.streaming import feeds, io, metrics, tables

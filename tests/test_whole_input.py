@@ -4,13 +4,13 @@ import json
 import os
 
 import pytest
-from conftest import write_tables
-from helpers import rows
+from helpers import rows, write_tables
 from pyspark.sql import functions as F
 
 from dockyard.operators.sequence import dense_index
 from dockyard.plans import availability, feeds, landing, metrics, sampling, trips
 from dockyard.sources import envelopes as env
+from dockyard.sources.topic import parse_metric_messages
 from dockyard.streaming import feeds as feed_streams
 from dockyard.streaming import metrics as metric_streams
 from dockyard.streaming import tables as table_streams
@@ -79,6 +79,8 @@ def test_a_very_large_envelope_keeps_its_records(spark, scratch):
 def test_odd_envelopes(spark):
     bodies = {  # deliberately odd JSON
         "trailing": '{"DATA":[{"a":1}]} x',
+        "closing": '{"DATA":[{"complex_id":"a"}]}] rest',
+        "marked": '{"DATA":[{"complex_id":"a"}]},"end"] rest',
         "two": '{"DATA":[]},{"DATA":[]}',
         "repeated": '{"DATA":[{"complex_id":"K","units":1,"units":2},{"b":1}]}',
         "scalars": ' {"DATA":[1,"1",null,[2],{"c":3}]}',
@@ -88,7 +90,7 @@ def test_odd_envelopes(spark):
     }
     table = spark.createDataFrame(list(bodies.items()), "path string, body string")
     assert {r.path: r.reason for r in env.parse_problems(table).collect()} == {
-        "trailing": "invalid_json", "two": "invalid_json", "single": "invalid_json",
+        "trailing": "invalid_json", "closing": "invalid_json", "marked": "invalid_json", "two": "invalid_json", "single": "invalid_json",
         "scalars": "non_object_records", "text": "not_array", "list": "no_data",
     }
     got = {(r.source, r.seq): r.value for r in env.envelope_records(table).collect()}
@@ -172,3 +174,12 @@ def test_preview_shows_rows_of_any_table(spark, sf0001):
     table = spark.read.parquet(os.path.join(sf0001, "stations.parquet"))
     got = availability.table_preview(spark, sf0001, "stations", 3)
     assert got.columns == table.columns and got.count() == 3 and got.subtract(table).count() == 0
+
+
+def test_messages_with_text_after_the_value_are_refused(spark):
+    texts = {  # deliberately odd JSON
+        '{"event_time":1.5,"value":5}': True, ' {"value":5,"event_time":2} \n': True, '{"event_time":1.5,"value":5} junk': False,
+        '{"event_time":1.5,"value":5}] junk': False, '{"event_time":1.5,"value":5},{}': False, '{"event_time":1.5,"value":5': False, "": False,
+    }
+    table = spark.createDataFrame([(t, t.encode()) for t in texts], "text string, value binary")
+    assert {r.text: r.valid for r in parse_metric_messages(table).collect()} == texts
