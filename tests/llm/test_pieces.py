@@ -1,7 +1,9 @@
 import os
 import random
 
+import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from dockyard.llm import pieces
 
@@ -35,3 +37,37 @@ def test_documents_come_back(spark, small):
     got = pieces.document_pieces(spark, small, MODEL)
     assert got.count() == spark.read.parquet(f"{small}/documents.parquet").count()
     assert got.where(~got.round_trip).count() == 0
+
+
+def small_model(kind, rule):
+    """A model whose pieces and scores are made up for the test, with one of the library's normalisers."""
+    model = sentencepiece_model_pb2.ModelProto()
+    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    model.normalizer_spec.CopyFrom(sentencepiece_model_pb2.ModelProto.FromString(normaliser).normalizer_spec)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = kind, True
+    rng = random.Random(6)
+    letters = [*"abcdehilnorst.,é가かが", pieces.MARK]
+    words = ["th", "he", "in", "er", "an", "ab", "bc", "st", "es", "が가", pieces.MARK * 2, pieces.MARK + "th", "ing", "and", "abc", "est", pieces.MARK + "the"]
+    for piece, type_ in [("<unk>", 2), ("<s>", 3), ("</s>", 3), *[(f"<0x{b:02X}>", 6) for b in range(256)]]:
+        model.pieces.add(piece=piece, score=0, type=type_)
+    for i, piece in enumerate(words + letters):
+        model.pieces.add(piece=piece, score=-i if kind == 2 else -rng.uniform(2, 9), type=1)
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("kind", [1, 2])
+@pytest.mark.parametrize("rule", ["nmt_nfkc_cf", "nfkc", "identity"])
+def test_other_models_and_normalisers(kind, rule):
+    proto = small_model(kind, rule)
+    model, encoder = sentencepiece.SentencePieceProcessor(model_proto=proto), pieces.Encoder(pieces.compile_model(proto))
+    rng = random.Random(7)
+    parts = ["the", "The", "ING", "and", "  ", " ", "\t", "ﬁ", "①", "か\u3099", "が가", "가", "Ａbc", "abcest", "é", "e\u0301", "漢", "\n", "x", "\u200b", "thest.", "ſ"]
+    for text in ["", " ", "\u200b", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(500))]:
+        assert list(memoryview(encoder.encode(text)).cast("i")) == model.encode(text), repr(text)
+
+
+def test_models_without_byte_fallback_are_refused():
+    model = sentencepiece_model_pb2.ModelProto()
+    model.pieces.add(piece="a", score=0, type=1)
+    with pytest.raises(ValueError):
+        pieces.compile_model(model.SerializeToString())
