@@ -35,9 +35,12 @@ KINDS = [
     ("login", "identifier", False, r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""),
     ("endpoint", "endpoint", False, r"""(?i:https?|wss?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""),
     ("random", "secret", False, _RANDOM),
-    ("url_user", "identifier", False, r"""(?<=://)[^\s/?#:@"'<>]+(?=:[^\s/?#"'<>]+@)"""),
-    ("url_password", "secret", False, r"""(?<=:)(?=[^\s/?#"'<>]+@)(?<=://[^\s/?#:@"'<>]{0,2000}:)[^\s/?#"'<>]+(?=@)"""),
+    # User and password inside an address are found together; _inside_address cuts them out.
+    ("url_user", "identifier", False, r"""://[^\s/?#:@"'<>]+:[^\s/?#"'<>]+@"""),
+    ("url_password", "secret", False, None),
 ]
+#: Where the parts of an address begin in KINDS.
+ADDRESS = 6
 BASE = [k for k, _, alone, _ in KINDS if alone]
 #: Shortest value of an assignment that counts. Shorter ones still use up their text.
 SHORTEST_VALUE = 6
@@ -47,6 +50,8 @@ def _parts(text: Column) -> Column:
     """Per kind found in ``text``, its matches and the characters between them."""
     found = []
     for i, (_, _, _, pattern) in enumerate(KINDS):
+        if pattern is None:
+            continue
         regex = F.lit(pattern)
         matches = F.regexp_extract_all(text, regex, F.lit(0))
         gaps = F.transform(F.split(text, pattern), F.char_length)
@@ -54,6 +59,21 @@ def _parts(text: Column) -> Column:
     return F.filter(F.array(*found), lambda x: x.isNotNull())
 
 
+def _inside_address(placed: DataFrame) -> DataFrame:
+    """``placed`` with the user and the password, as parts of their own, in place of ``://user:password@``."""
+    value, start, end = F.col("_value"), F.col("_start"), F.col("_end")
+    colon = F.locate(":", value, 4)
+
+    def part(kind: Column, value: Column, start: Column, end: Column) -> Column:
+        return F.struct(kind.cast("int").alias("_kind"), value.alias("_value"), start.cast("long").alias("_start"), end.cast("long").alias("_end"))
+
+    user = part(F.lit(ADDRESS), F.substring(value, F.lit(4), colon - 4), start + 3, start + colon - 1)
+    password = part(F.lit(ADDRESS + 1), F.substring(value, colon + 1, F.char_length(value) - colon - 1), start + colon, end - 1)
+    both = F.when((F.col("_kind") == ADDRESS) & value.isNotNull(), F.array(user, password)).otherwise(F.array(part(F.col("_kind"), value, start, end)))
+    others = [c for c in placed.columns if c not in ("_kind", "_value", "_start", "_end")]
+    return placed.select(*others, F.inline(both))
+
+
 def _near(role: str, forward: Window, backward: Window, scope: int) -> Column:
     """Whether a part of ``role`` begins or ends within ``scope`` characters of the row."""
     before = F.max(F.when(F.col("_role") == role, F.col("_end"))).over(forward)
@@ -83,10 +103,9 @@ def credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Past the last match only a gap is left; the row stays to stand for its document.
     void = value.isNull() | too_short
     role = F.element_at(F.array(*[F.lit(r) for _, r, _, _ in KINDS]), F.col("_kind") + 1)
-    placed = parts.select(
-        "_row", id_col, "_kind", value.alias("_value"), "_end", (F.col("_end") - F.char_length(value)).alias("_start"),
-        F.when(~void, role).alias("_role"),
-    )
+    ends = F.col("_end"), F.col("_end") - F.char_length(value)
+    placed = _inside_address(parts.select("_row", id_col, "_kind", value.alias("_value"), ends[0], ends[1].alias("_start"), void.alias("_void")))
+    placed = placed.withColumn("_role", F.when(~F.col("_void"), role))
     sides = [
         Window.partitionBy("_row").orderBy(F.col("_start").asc_nulls_first(), "_kind").rowsBetween(Window.unboundedPreceding, -1),
         Window.partitionBy("_row").orderBy(F.col("_start").desc_nulls_last(), F.col("_kind").desc()).rowsBetween(Window.unboundedPreceding, -1),

@@ -2,6 +2,9 @@ import hashlib
 import random
 import re
 import string
+import time
+
+from pyspark.sql import functions as F
 
 from dockyard.llm import credentials as cr
 
@@ -85,3 +88,25 @@ def test_digest_columns_equal_brute_force(spark, tmp_path):
         assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(r.spans.split(","))
         assert ("random" in r.spans) == (r.doc_id == 0)
+
+
+def test_linking_equals_all_pairs(spark):
+    rng = random.Random(9)
+    parts = ["https://db.example.com/x", "redis://bob:s3cr3tpw@host/1", "user=alice", KEY, TOKEN, "token=abcdefg", "word", "some more words here"]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(200)]
+    role = {k: (r, alone) for k, r, alone, _ in cr.KINDS}
+    everything = spans(spark, [t + " " + f"https://a.example user=alice {TOKEN}" for t in texts], scope=10**6)
+    for text, whole, found in zip(texts, everything, spans(spark, texts, scope=40)):
+        known = [s for s in whole if s[2] <= len(text)]
+
+        def near(span, wanted):
+            return role[span[0]][0] == wanted or any(role[k][0] == wanted and (0 <= span[1] - e <= 40 or 0 <= s - span[2] <= 40 or s < span[2] and span[1] < e) for k, s, e in known)
+
+        assert found == [s for s in known if role[s[0]][1] or near(s, "identifier") and near(s, "secret")], text
+
+
+def test_long_texts_without_blanks_take_linear_time(spark):
+    begin = time.time()
+    texts = spark.range(3).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("a:1;"), F.lit(250_000)), F.element_at(F.array(F.lit(""), F.lit("@"), F.lit("://u:p@")), F.col("id").cast("int") + 1)).alias("text"))
+    assert cr.credentials(texts).count() == 3
+    assert time.time() - begin < 60
