@@ -9,7 +9,7 @@ in one task. Top-k lists are bounded ``orderBy().limit()`` plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.functions.words import lower_words
@@ -58,6 +58,21 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").cast("long").alias("count"))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that are frequent in it and in few other files.
+
+    A word scores its count times the logarithm of all files over those that hold it. Words
+    that every file has are left out.
+    """
+    counts = words_of(tables.corpus_lines(spark, tables_dir), keep=("path",)).groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counts.agg(F.count_distinct("path")).scalar()
+    score = F.round(F.col("count") * F.ln(all_files / F.col("files")), 6)
+    scored = counts.join(files.where(F.col("files") < all_files), "word").withColumn("score", score)
+    best = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", best).where(F.col("rank") <= k).select("path", "rank", "word", "count", "files", "score")
+
+
 def text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage corpus lines as text in the shared folder and read back the non-empty ones."""
     folder = work_folder(spark, "corpus_text")
