@@ -1,8 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
 Labels are known per document, but what spoils a document is often a part of it. Every
-text is cut into passages; each is encoded by how kinds of characters follow each other
-and how words repeat. A small network turns passages into vectors, weighs them with gated
+text is cut into passages; each is encoded by how kinds of characters follow each other,
+how words repeat and which hashes its words have. A small network turns passages into vectors, weighs them with gated
 attention (a tanh branch times a sigmoid gate) and scores the weighted mean. The
 attention is learned from the document labels alone.
 """
@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.sources.tables import read_table
 
 #: Bytes in a passage.
 PASSAGE = 1024
-#: Labelled documents that the model is fitted on, at most, and their largest size in bytes.
+#: What the model is fitted on at most: labelled documents, passages of one of them, spread evenly
+#: over its text, and passages in all (some 50 MB in the driver).
 TRAINING_DOCUMENTS = 6000
-TRAINING_BYTES = 256 * PASSAGE
+DOCUMENT_PASSAGES = 256
+TRAINING_PASSAGES = 100_000
 #: Passages encoded at once, which bounds the memory for a text of any length.
 AT_ONCE = 4096
 #: Documents scoring below this are rejected.
@@ -36,7 +38,9 @@ for _kind, _characters in enumerate(
 ):
     _KIND[list(_characters.encode())] = _kind
 _SCRAMBLED = np.random.default_rng(3).integers(-(2**63), 2**63, 256)
-FEATURES = KINDS * KINDS + 4
+#: Kinds of words, told by a hash.
+WORDS = 32
+FEATURES = KINDS * KINDS + 4 + WORDS
 
 
 def _encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,7 +55,7 @@ def _encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     same = owner[1:] == owner[:-1]
     counts = np.bincount((owner[:-1] * (KINDS * KINDS) + pair)[same], minlength=starts.size * KINDS * KINDS)
     out[:, : KINDS * KINDS] = np.log1p(100.0 * counts.reshape(starts.size, -1) / np.maximum(length, 1)[:, None])
-    # A word's sign sums a random number per byte, times its place, so that repeats are seen without building words.
+    # Features of words come last. A word's sign sums a random number per byte, times its place: no word is built.
     blank = (kind == 4) | (kind == 0)
     begins = ~blank & np.r_[True, blank[:-1] | ~same]
     first = np.flatnonzero(begins)
@@ -63,7 +67,9 @@ def _encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         for back in (1, 2, 3):
             again = (sign[back:] == sign[:-back]) & (word_owner[back:] == word_owner[:-back])
             out[:, KINDS * KINDS + back - 1] = 3.0 * np.bincount(word_owner[back:][again], minlength=starts.size) / words
-    out[:, -1] = np.log1p(length) / np.log1p(PASSAGE)
+        kinds = word_owner * WORDS + (sign >> 40) % WORDS
+        out[:, -WORDS:] = 3.0 * np.bincount(kinds, minlength=starts.size * WORDS).reshape(-1, WORDS) / words[:, None]
+    out[:, -WORDS - 1] = np.log1p(length) / np.log1p(PASSAGE)
     return out
 
 
@@ -103,6 +109,23 @@ def _forward(m: dict, x: np.ndarray, count: np.ndarray) -> dict:
     return {"h": h, "t": t, "g": g, "a": a, "z": z, "score": _sigmoid(z @ m["c"] + m["d"])}
 
 
+def _slopes(m: dict, x: np.ndarray, n: np.ndarray, label: np.ndarray) -> dict:
+    """How the mean log loss of documents with ``n`` passages each changes with every learned number."""
+    v = _forward(m, x, n)
+    out = (v["score"] - label) / n.size
+    dz = np.repeat(out[:, None] * m["c"], n, axis=0)
+    da = (dz * v["h"]).sum(1)
+    de = v["a"] * (da - np.repeat(np.add.reduceat(v["a"] * da, np.cumsum(n) - n), n))
+    dt = de[:, None] * m["w"] * v["g"] * (1 - v["t"] ** 2)
+    dg = de[:, None] * m["w"] * v["t"] * v["g"] * (1 - v["g"])
+    dh = (v["a"][:, None] * dz + dt @ m["V"].T + dg @ m["U"].T) * (1 - v["h"] ** 2)
+    return {
+        "c": v["z"].T @ out, "d": out.sum(keepdims=True), "w": (v["t"] * v["g"]).T @ de,
+        "V": v["h"].T @ dt, "U": v["h"].T @ dg, "b": dh.sum(0),
+        "W": ((x - m["mean"]) / m["spread"]).T @ dh,
+    }
+
+
 def fit(x: np.ndarray, count: np.ndarray, label: np.ndarray, rounds: int = 60, hidden: int = 24, gate: int = 12) -> dict:
     """Network fitted to document labels by Adam on batches of documents; the same input gives the same network."""
     rng = np.random.default_rng(11)
@@ -120,19 +143,7 @@ def fit(x: np.ndarray, count: np.ndarray, label: np.ndarray, rounds: int = 60, h
         for docs in np.array_split(order, max(1, count.size // 128)):
             n = count[docs]
             rows = np.repeat(begin[docs], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            v = _forward(m, x[rows], n)
-            out = (v["score"] - label[docs]) / docs.size
-            dz = np.repeat(out[:, None] * m["c"], n, axis=0)
-            da = (dz * v["h"]).sum(1)
-            de = v["a"] * (da - np.repeat(np.add.reduceat(v["a"] * da, np.cumsum(n) - n), n))
-            dt = de[:, None] * m["w"] * v["g"] * (1 - v["t"] ** 2)
-            dg = de[:, None] * m["w"] * v["t"] * v["g"] * (1 - v["g"])
-            dh = (v["a"][:, None] * dz + dt @ m["V"].T + dg @ m["U"].T) * (1 - v["h"] ** 2)
-            slope = {
-                "c": v["z"].T @ out, "d": out.sum(keepdims=True), "w": (v["t"] * v["g"]).T @ de,
-                "V": v["h"].T @ dt, "U": v["h"].T @ dg, "b": dh.sum(0),
-                "W": ((x[rows] - m["mean"]) / m["spread"]).T @ dh,
-            }
+            slope = _slopes(m, x[rows], n, label[docs])
             step += 1
             for k in learned:
                 s = slope[k] + 1e-4 * m[k]
@@ -160,20 +171,26 @@ def held_out(id_: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = TRAINING_DOCUMENTS) -> dict | None:
     """Model fitted on at most ``most`` labelled documents, drawn evenly by a hash of their id.
 
-    Held-out documents and those above TRAINING_BYTES are not drawn. Labels without a
-    document or without a value are ignored. None if nothing is left to learn from.
+    Documents of any length take part, a long one with passages spread over its text, until
+    TRAINING_PASSAGES are reached. Held-out documents are not drawn. Labels without a document
+    or without a value are ignored. None if nothing is left to learn from.
     """
     usable = labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     drawn = usable.select(id_col, F.col("quality").cast("double").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(most)
 
     def encode(texts: pa.Array) -> pa.Array:
         x, count = passages(texts)
-        ends = np.cumsum(count)
-        return pa.array([x[e - n : e].tobytes() for e, n in zip(ends, count)], pa.binary())
+        begins = np.cumsum(count) - count
+        spread = [a + np.arange(m := min(n, DOCUMENT_PASSAGES)) * n // m for a, n in zip(begins, count)]
+        return pa.array([x[s].tobytes() for s in spread], pa.binary())
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = docs.select(F.col(id_col), text.alias("_text")).join(F.broadcast(drawn), id_col)
-    known = known.where(F.octet_length("_text") <= TRAINING_BYTES)
+    taken = F.least(F.ceil(F.octet_length("_text") / PASSAGE), F.lit(DOCUMENT_PASSAGES))
+    sizes = known.select(id_col, taken.alias("_n")).groupBy(id_col).agg(F.sum("_n").alias("_n"))  # at most `most` rows
+    before = F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64(id_col), id_col).rowsBetween(Window.unboundedPreceding, -1))
+    first = sizes.withColumn("_before", before).where(F.coalesce("_before", F.lit(0)) < TRAINING_PASSAGES).select(id_col)
+    known = known.join(F.broadcast(first), id_col)
     rows = known.select(id_col, "_label", F.arrow_udf(encode, "binary")("_text").alias("_x")).toPandas()
     if rows.empty:
         return None
