@@ -122,8 +122,8 @@ def _bit_table(frequent: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _stripes(docs: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
-    """Stripes of the phrases ``shorter``, of ``size - 1`` words: ``prefix``, ``next``, ``id`` and ``n``."""
+def _stripes(docs: DataFrame, shorter: DataFrame, size: int, least: int) -> DataFrame:
+    """Stripes of the phrases ``shorter``, of ``size - 1`` words: ``prefix``, ``next``, ``id`` and ``n``, from ``least`` on."""
     table = docs.sparkSession.sparkContext.broadcast(_bit_table(shorter))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +137,16 @@ def _stripes(docs: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
                 place = phrase & np.uint64((1 << TABLE_BITS) - 1)
                 known = whole & ((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
                 at = np.flatnonzero(known[:-1] & known[1:] & follows[size - 2 : -1])
-                ids, first, n = np.unique(_longer(phrase[at], word[at + size - 1]), return_index=True, return_counts=True)
-                columns = [phrase[at[first]], word[at[first] + size - 1], ids]
-                yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], names=["prefix", "next", "id", "n"])
+                _, first, n = np.unique(_longer(phrase[at], word[at + size - 1]), return_index=True, return_counts=True)
+                columns = [phrase[at[first]], word[at[first] + size - 1]]
+                yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], names=["prefix", "next", "n"])
 
-    counts = docs.mapInArrow(count, "prefix long, next long, id long, n long")
-    return counts.groupBy("prefix", "next").agg(F.max("id").alias("id"), F.sum("n").alias("n"))
+    def longer(phrase: pa.Array, word: pa.Array) -> pa.Array:
+        return pa.array(_longer(phrase.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64)).view(np.int64))
+
+    # Ids are left to the few stripes that stay: they would be a third of what moves.
+    counts = docs.mapInArrow(count, "prefix long, next long, n long").groupBy("prefix", "next").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).withColumn("id", F.arrow_udf(longer, "long")("prefix", "next"))
 
 
 def frequent_phrases(docs: DataFrame, group_col: str = "lang", text_col: str = "text", longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -158,8 +162,7 @@ def frequent_phrases(docs: DataFrame, group_col: str = "lang", text_col: str = "
     levels = [words]
     for size in range(2, longest + 1):
         shorter = levels[-1]
-        frequent = _stripes(texts, shorter, size).where(F.col("n") >= least)
-        named = frequent.join(shorter.select("group", F.col("phrase").alias("_start"), F.col("id").alias("prefix")), "prefix")
+        named = _stripes(texts, shorter, size, least).join(shorter.select("group", F.col("phrase").alias("_start"), F.col("id").alias("prefix")), "prefix")
         named = named.join(words.select(F.col("phrase").alias("_word"), F.col("id").alias("next")), "next")
         levels.append(stored(named.select("group", F.concat_ws(" ", "_start", "_word").alias("phrase"), "id", "n"), f"phrases-{size}"))
     table = levels[0].withColumn("size", F.lit(1))
