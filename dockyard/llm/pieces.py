@@ -32,8 +32,8 @@ from dockyard.sources.tables import read_table
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Words whose paths a worker remembers before it starts to forget those not seen lately, the
-#: longest of them, and pairs of pieces whose arcs it remembers. All take some 250 MB at most.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+#: longest of them, and pairs of pieces whose arcs it remembers. All take some 100 MB at most.
+REMEMBERED, LONGEST_REMEMBERED = 150_000, 64
 #: How much worse than the worst piece a unigram model takes a character without one.
 UNKNOWN_PENALTY = 10.0
 
