@@ -2,14 +2,12 @@
 
 Sinks written from ``foreachBatch`` put each micro-batch in its own folder
 ``<root>/batch_id=<n>`` and overwrite it, so a batch replayed after a failure
-replaces its own output and nothing is lost or repeated. Aggregations in update
-mode write a *changelog*: the latest row per key across batches is the current
-result (:func:`latest_by_key`).
+replaces its own output and nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def batch_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the ``batch_id=<n>`` folders in ``root``; only names are read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
+    return [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
+
+
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -89,13 +95,6 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return spark.read.option("basePath", root).parquet(root)
 
 
-def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current result of an update-mode changelog: the row of each key from its latest batch."""
-    others = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    best = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-
-
 def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; restartable from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -6,10 +6,10 @@ stream of captures (:func:`dockyard.streaming.io.table_stream`). Every job keeps
 its progress and state in a checkpoint, so a stop and restart neither loses nor
 repeats a message.
 
-Windowed counts keep late messages: without a watermark the window state is kept,
-and each batch writes the windows it changed (update mode) to a changelog whose
-latest row per window is the current result. The watermark variant emits each
-window once, when it is final, into an exactly-once file sink.
+Windowed counts and first copies keep late messages without any state in memory: each
+batch adds its own partial counts, which are merged when they are read (see
+:mod:`dockyard.streaming.partials`). The watermark variant emits each window once, when it
+is final, into an exactly-once file sink.
 
 Every job takes ``root``, the folder of its output and checkpoint. Called again with the same
 one it goes on where it stopped and reads only what is new; without one it starts afresh.
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from dockyard.plans.metrics import sessions
 from dockyard.session import work_folder
 from dockyard.sources.topic import parse_metric_messages
-from dockyard.streaming import io
+from dockyard.streaming import io, partials
 
 
 def ingest_metrics(messages: DataFrame, root: str, checkpoint: str) -> None:
@@ -83,30 +83,31 @@ def _valid_stream(messages: DataFrame) -> DataFrame:
     return parse_metric_messages(messages).where("valid").select("partition", "offset", "event_time", "metric")
 
 
-def windowed_metrics(messages: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
-    """Streaming aggregate of valid messages per event-time window (no watermark)."""
-    w = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
-    return _valid_stream(messages).groupBy(w.alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("metric").alias("total"),
-        F.min("metric").alias("min_value"),
-        F.max("metric").alias("max_value"),
-    )
-
-
-def _run_changelog(agg: DataFrame, root: str) -> None:
-    writer = agg.writeStream.outputMode("update").foreachBatch(io.batch_writer(f"{root}/changes"))
-    io.run_until_drained(writer, f"{root}/_checkpoint")
+_WINDOW_DDL = "w struct<start: timestamp, end: timestamp>, messages bigint, total bigint, min_value int, max_value int"
 
 
-_WINDOW_DDL = "w struct<start: timestamp, end: timestamp>, messages bigint, total bigint, min_value int, max_value int"
+def _merge_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("w").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("total").alias("total"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
 
 
-def _current_windows(spark: SparkSession, root: str) -> DataFrame:
-    changes = io.read_batches(spark, f"{root}/changes", StructType.fromDDL(_WINDOW_DDL))
-    cur = io.latest_by_key(changes.withColumn("window_start", F.col("w.start")), ["window_start"])
-    return cur.select(
-        "window_start",
+def windowed_metrics(messages: DataFrame, root: str, duration: str, slide: str | None = None) -> DataFrame:
+    """Add a stream's valid messages to the windows kept in ``root`` and return all windows."""
+    value = F.col("metric").cast("int")
+    ones = _valid_stream(messages).select(
+        F.window("event_time", duration, slide).alias("w"),
+        F.lit(1).cast("long").alias("messages"),
+        value.cast("long").alias("total"),
+        value.alias("min_value"),
+        value.alias("max_value"),
+    )
+    partials.add_stream(ones, root, _WINDOW_DDL, _merge_windows)
+    return partials.current(messages.sparkSession, root, _WINDOW_DDL, _merge_windows).select(
+        F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "messages",
         (F.col("total") / F.col("messages")).alias("avg_value"),
@@ -118,16 +119,14 @@ def _current_windows(spark: SparkSession, root: str) -> DataFrame:
 def metric_tumbling_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Count, mean, min and max metric per one-minute event-time window, late messages kept."""
     root = root or work_folder(spark, "metric_tumbling")
-    _run_changelog(windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), "1 minute"), root)
-    return _current_windows(spark, root)
+    return windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), root, "1 minute")
 
 
 def metric_sliding_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Five-minute metric windows sliding every minute, by event time."""
     root = root or work_folder(spark, "metric_sliding")
-    agg = windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), "5 minutes", "1 minute")
-    _run_changelog(agg, root)
-    return _current_windows(spark, root).select("window_start", "window_end", "messages", "avg_value")
+    windows = windowed_metrics(io.table_stream(spark, tables_dir, "topic_messages"), root, "5 minutes", "1 minute")
+    return windows.select("window_start", "window_end", "messages", "avg_value")
 
 
 def final_windows(messages: DataFrame, watermark: str = "10 minutes", duration: str = "1 minute") -> DataFrame:
@@ -157,24 +156,20 @@ def metric_windows_with_watermark(spark: SparkSession, tables_dir: str, root: st
     return spark.read.parquet(f"{root}/windows")
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Streaming state of seen payloads: the earliest copy (timestamp, partition, offset) of each."""
-    return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
-    )
+_DEDUP_DDL = "value binary, first struct<timestamp: timestamp, partition: int, offset: bigint>"
 
 
-_DEDUP_DDL = "value binary, first struct<timestamp: timestamp, partition: int, offset: bigint>"
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("value").agg(F.min("first").alias("first"))
 
 
 def metric_stream_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Drop re-sent payloads, keeping the earliest copy of each distinct value."""
     root = root or work_folder(spark, "metric_dedup")
-    _run_changelog(first_copies(io.table_stream(spark, tables_dir, "topic_messages")), root)
-    cur = io.latest_by_key(io.read_batches(spark, f"{root}/changes", StructType.fromDDL(_DEDUP_DDL)), ["value"])
-    return cur.select(
+    sent = io.table_stream(spark, tables_dir, "topic_messages").where("value IS NOT NULL")
+    copies = sent.select("value", F.struct("timestamp", "partition", "offset").alias("first"))
+    partials.add_stream(copies, root, _DEDUP_DDL, _merge_copies)
+    return partials.current(spark, root, _DEDUP_DDL, _merge_copies).select(
         "first.partition", "first.offset", "first.timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value")
     )
 

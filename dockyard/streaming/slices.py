@@ -14,6 +14,8 @@ doesn't count and is done again. So a stop at any point neither loses nor repeat
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +32,21 @@ def slice_of(micros, days: int = 1):
     return F.coalesce(F.floor(micros / (days * 86_400_000_000)), F.lit(TIMELESS)).cast("long")
 
 
+def part_of(key: str, parts: int):
+    """Number of the slice of a key, one of ``parts``."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("long")
+
+
+def _by_slice(rows: DataFrame, folder: str) -> None:
+    """Write a folder for each slice; Spark splits slices that are too big for one task."""
+    rows.hint("rebalance", F.col("slice")).write.mode("overwrite").partitionBy("slice").parquet(folder)
+
+
 def land(stream: DataFrame, root: str, name: str) -> None:
     """Add all waiting rows of ``stream``, which has a ``slice`` column, to the landed table ``name``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(f"{root}/landed/{name}/batch_id={batch_id}")
+        _by_slice(batch, f"{root}/landed/{name}/batch_id={batch_id}")
 
     io.run_until_drained(stream.writeStream.foreachBatch(write), f"{root}/checkpoints/{name}")
 
@@ -53,8 +65,8 @@ def refresh(spark: SparkSession, root: str, names: list[str], looks: int, result
     """Work out again the slices that newly landed rows can change.
 
     ``result`` takes the landed tables ``names`` and returns rows with their ``slice``; those of
-    slice s may depend on slices s and ``s + looks``. Slices are days or longer, so the numbers
-    of those touched, which reach the driver, are bounded by the calendar.
+    slice s may depend on slices s and ``s + looks``. Slices are days or longer, or a set number
+    of parts, so the numbers of those touched, which reach the driver, are bounded.
     """
     tables = {n: t for n in names if (t := _landed(spark, root, n)) is not None}
     if len(tables) < len(names):
@@ -69,15 +81,18 @@ def refresh(spark: SparkSession, root: str, names: list[str], looks: int, result
     read = sorted({s for a in again for s in (a, a + looks)})
     number = (commits.agg(F.max("refresh")).first()[0] or 0) + 1
     rows = result(*[t.where(F.col("slice").isin(read)).drop("batch_id") for t in tables.values()]).where(F.col("slice").isin(again))
-    rows.write.mode("overwrite").parquet(f"{root}/results/refresh={number}")
+    _by_slice(rows, f"{root}/results/refresh={number}")
     done = [(r.name, r.batch_id, None, number) for r in new] + [(None, None, s, number) for s in again]
     spark.createDataFrame(done, _COMMIT).coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def current(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The result rows of every slice, each from the last refresh that worked it out."""
-    if not io.exists(spark, f"{root}/commits"):
-        return spark.createDataFrame([], schema)
+    """The result rows of every slice, each from the last refresh that worked it out; replaced ones aren't opened."""
     latest = _commits(spark, root).where("slice IS NOT NULL").groupBy("slice").agg(F.max("refresh").alias("refresh"))
-    rows = spark.read.schema(f"{schema}, refresh long").option("basePath", f"{root}/results").parquet(f"{root}/results")
-    return rows.join(latest, ["slice", "refresh"], "left_semi").drop("refresh")
+    live = latest.groupBy("refresh").agg(F.collect_list("slice").alias("slices")).collect()  # one number a slice
+    if not live:
+        return spark.createDataFrame([], schema)
+    folders = [f"{root}/results/refresh={r.refresh}" for r in live]
+    rows = spark.read.schema(f"{schema}, refresh long").option("basePath", f"{root}/results").parquet(*folders)
+    wanted = [(F.col("refresh") == r.refresh) & F.col("slice").isin(r.slices) for r in live]
+    return rows.where(reduce(or_, wanted)).drop("refresh")
