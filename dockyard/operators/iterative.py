@@ -1,7 +1,6 @@
 """Iterative DataFrame loops with bounded lineage.
 
-Each loop keeps its state as a DataFrame whose rows are graph nodes or points
-(bounded by the station count, not by the trip count). Every few rounds the state
+Each loop keeps its state as a DataFrame of graph nodes, links or points. Every few rounds the state
 is checkpointed to the session's reliable checkpoint folder, which cuts the
 growing lineage and lets a lost executor recompute from the last checkpoint
 instead of from the start. Only one small aggregate row per round reaches the
@@ -74,31 +73,46 @@ def weighted_pagerank(
     raise RuntimeError(f"ranks still change by more than {tol} after {done} rounds")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint_every: int = 5) -> DataFrame:
-    """Label every node with the smallest node id of its undirected component.
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest lower neighbour."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))
 
-    Min-label propagation: each round a node takes the smallest label among itself
-    and its neighbours; it stops when no label changes (rounds = component diameter).
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``root`` (the smallest node it can reach) for every node with a link.
+
+    A round first hangs each node's lower neighbours on the smallest of them, then lifts
+    each node to its neighbour's own root. Paths shrink by a constant factor, so the
+    rounds grow with the logarithm of the longest chain, and the loop ends only when all
+    components are stars. Each round is checkpointed; a single number reaches the driver.
+    Self-links, repeated links and links with a NULL end are ignored.
     """
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    i = 0
+    ends = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), F.col(a), F.col(b))
+    edges = cut_lineage(ends.where(F.col(a) != F.col(b)).select("hi", "lo").distinct())
     while True:
-        i += 1
-        offered = links.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("_old")
+        lowest = _lowest(edges)
+        hung = edges.join(lowest, F.col("hi") == F.col("node")).select("hi", "lo", "root")
+        stars = hung.select(F.when(F.col("lo") == F.col("root"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("root").alias("lo"))
+        up = _lowest(stars)
+        lifted = stars.join(up, F.col("lo") == F.col("node"), "left").select(
+            "hi", F.coalesce("root", "lo").alias("lo"), F.col("root").isNotNull().alias("moved")
         )
-        new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        changed = new.where(F.col("label") != F.col("_old")).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    size = Window.partitionBy("label")
-    return labels.select("id", "label", F.count(F.lit(1)).over(size).alias("size"))
+        # A node hanging on two roots still has to join them; a lifted edge may need another lift.
+        edges = cut_lineage(lifted.groupBy("hi", "lo").agg(F.max("moved").alias("moved")))
+        open_ends = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n"), F.max("moved").alias("moved"))
+        unsettled = open_ends.where((F.col("n") > 1) | F.col("moved")).limit(1).count()
+        edges = edges.select("hi", "lo")
+        if not unsettled:
+            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
+                edges.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
+            )
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its undirected component, and count its ``size``."""
+    roots = linked_components(edges, "src", "dst").withColumnRenamed("node", "id")
+    labels = nodes.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("label"))
+    return labels.select("id", "label", F.count(F.lit(1)).over(Window.partitionBy("label")).alias("size"))
 
 
 def lloyd_kmeans(points: DataFrame, centers: list[tuple[float, float]], max_iter: int = 1000) -> DataFrame:
