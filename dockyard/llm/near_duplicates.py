@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.llm.components import linked_components
 from dockyard.llm.shared import hex64, lower_ascii, shingles, stored, voted_fingerprint
+from dockyard.operators.iterative import linked_components
 from dockyard.sources.tables import read_table
 
 #: Fingerprints compared together in one block; keys shared by more are split into pairs of blocks.

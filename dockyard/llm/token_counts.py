@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens in a leaf.
 LEAF = 64
-#: Distinct pre-tokens whose counts a task remembers.
-REMEMBERED = 500_000
+#: Distinct pre-tokens whose counts a task remembers, and their longest length in characters.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 #: A tree in heap order: node 1 is the root, node i has children 2i and 2i + 1, node 0 is unused.
 TREE = "struct<chars:array<bigint>,tokens:array<bigint>>"
 
@@ -43,10 +43,10 @@ class Counter:
     def tokens(self, pieces: list[str]) -> list[int]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        known = self.known
+        known, long = self.known, {}
         for piece in set(pieces).difference(known):
-            known[piece] = len(self.encoding.encode_ordinary(piece))
-        return [known[p] for p in pieces]
+            (known if len(piece) <= LONGEST_REMEMBERED else long)[piece] = len(self.encoding.encode_ordinary(piece))
+        return [known[p] if p in known else long[p] for p in pieces] if long else [known[p] for p in pieces]
 
     def leaves(self, text: str) -> tuple[list[int], list[int]]:
         """Characters and tokens of every leaf of a text."""

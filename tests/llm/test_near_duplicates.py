@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dockyard.llm import near_duplicates as near
-from dockyard.llm.components import linked_components
+from dockyard.operators.iterative import linked_components
 
 
 def plain_fingerprint(text, shingle=4):
