@@ -34,6 +34,8 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Words whose paths a worker remembers before it starts to forget those not seen lately, the
 #: longest of them, and pairs of pieces whose arcs it remembers. All take some 100 MB at most.
 REMEMBERED, LONGEST_REMEMBERED = 150_000, 64
+#: Text that is encoded and decoded at once, beside one text of any length.
+PART_BYTES = 4 << 20
 #: How much worse than the worst piece a unigram model takes a character without one.
 UNKNOWN_PENALTY = 10.0
 
@@ -287,6 +289,13 @@ def _texts(lists: pa.Array, machine: SimpleNamespace) -> pa.Array:
         return pa.array([t.as_py().decode("utf-8", "replace") for t in joined], pa.string())
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    """``texts`` in slices of about ``PART_BYTES``, so that a batch's pieces never lie in memory several times over."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
 def _encoder(machine: Broadcast) -> Callable[[pa.Array], pa.Array]:
     """Function from texts to lists of piece ids, whose encoder stays with the broadcast machine in each worker."""
 
@@ -332,11 +341,14 @@ def encoded_documents(docs: DataFrame, model_file: str | None = None, text_col:
     machine = docs.sparkSession.sparkContext.broadcast(compile_model(model_file))
     encode = _encoder(machine)
 
-    def both_ways(texts: pa.Array) -> pa.Array:
+    def part(texts: pa.Array) -> pa.Array:
         lists = encode(texts)
         same = pc.equal(_texts(lists, machine.value), texts.cast(pa.string()))
         return pa.StructArray.from_arrays([lists, same], ["pieces", "same"])
 
+    def both_ways(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([part(t) for t in _parts(texts)])
+
     made = ["pieces", "n_pieces", "round_trip"]
     kept = [c for c in docs.columns if c not in (text_col, *made)]
     found = F.arrow_udf(both_ways, "struct<pieces:array<int>,same:boolean>")(F.coalesce(text_col, F.lit("")))

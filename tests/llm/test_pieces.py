@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
@@ -71,3 +72,11 @@ def test_models_without_byte_fallback_are_refused():
     model.pieces.add(piece="a", score=0, type=1)
     with pytest.raises(ValueError):
         pieces.compile_model(model.SerializeToString())
+
+
+def test_batches_are_cut_by_size(monkeypatch):
+    monkeypatch.setattr(pieces, "PART_BYTES", 10)
+    for texts in ([], [""], ["a" * 50], ["abc", "", "é" * 9, "x"] * 7 + ["y" * 40, ""]):
+        parts = pieces._parts(pa.array(texts, pa.string()))
+        assert [t for p in parts for t in p.to_pylist()] == texts
+        assert all(len("".join(p.to_pylist()[1:]).encode()) < 10 for p in parts)
