@@ -6,10 +6,12 @@ shapes as the table-based readers, so every job can start from landed files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockyard.operators.iterative import cut_lineage
+
 
 def read_positional_csv(
     spark: SparkSession,
@@ -31,9 +33,37 @@ def read_positional_csv(
     return reader.csv(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (``line``); only '\\n' ends a line."""
-    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+def read_text_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
+    """One row per line (``line``, after its file's ``path`` if asked for); only '\\n' ends a line."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    origin = [F.col("_metadata.file_path").alias("path")] if with_path else []
+    return lines.select(*origin, F.col("value").alias("line"))
+
+
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of all files below ``folder``: ``path`` within it, ``line_no`` from 1, ``line``.
+
+    Paths are written as in a URL, so a blank is ``%20``. A large file is read in blocks by many tasks. Each task numbers the lines of its blocks, and
+    a table of one row per block says how many lines its file has before them. The lines are
+    checkpointed first, since a second scan could cut the files at other places.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri().getRawPath()
+    file = F.col("_metadata.file_path")
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    lines = cut_lineage(
+        files.select(
+            F.substr(file, F.instr(file, f"{root}/") + F.lit(len(root) + 1)).alias("path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_at"),
+            F.col("value").alias("line"),
+        )
+    )
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines.join(blocks, ["path", "_block"]).select("path", number.alias("line_no"), "line")
 
 
 def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:

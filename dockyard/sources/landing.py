@@ -48,14 +48,14 @@ def is_blank(line) -> Column:
     return F.trim(c) == ""
 
 
+def whole_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines, with the line end removed."""
+    return lines.withColumn("line", strip_line_end("line")).where(~is_blank("line"))
+
+
 def lines_of(lines: DataFrame, dataset: str) -> DataFrame:
     """Non-blank lines of one landed dataset, with the line end removed."""
-    prefix = PREFIXES[dataset]
-    return (
-        lines.where(F.col("path").startswith(prefix))
-        .withColumn("line", strip_line_end("line"))
-        .where(~is_blank("line"))
-    )
+    return whole_lines(lines.where(F.col("path").startswith(PREFIXES[dataset])))
 
 
 def text_fields(line, width: int) -> Column:
