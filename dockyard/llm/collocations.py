@@ -76,7 +76,8 @@ def _words(data: np.ndarray, bounds: np.ndarray, salts: np.ndarray) -> tuple[np.
     follows[np.searchsorted(begin, np.flatnonzero(kind == 2)) - 1] = False
     follows[split - 1] = False
     follows[begin.size - 1 :] = False
-    return mixed(SpanHashes(data).of(begin, end) ^ salts[owner]), begin, end, owner, follows[: begin.size]
+    # The group comes first, as the start of a phrase would: word "es" of group "de" differs from word "de" of group "es".
+    return _longer(salts[owner], SpanHashes(data).of(begin, end)), begin, end, owner, follows[: begin.size]
 
 
 def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:

@@ -51,6 +51,14 @@ def test_equals_a_plain_count(spark, monkeypatch):
     assert rows == expected(texts, 5, 30)
 
 
+def test_words_that_name_other_groups(spark):
+    texts = [("es", "a de b de la"), ("de", "a es b es la"), ("de", "de es"), ("es", "es de"), (None, "de und la"), ("de", "und de la")] * 6
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    got = co.top_collocations(co.collocations(docs, least=5), 30)
+    rows = sorted(tuple(r) for r in got.select("group", "rank", "phrase", "a", "l", "r", "n", "score").collect())
+    assert rows == expected(texts, 5, 30)
+
+
 def test_scores_beyond_64_bits(spark):
     cases = [(3 * 10**12, 10**13 + 7, 4 * 10**12 + 1, 5 * 10**12 + 3), (100, 10**13, 100, 100), (10**14, 10**15, 10**14, 10**14)]
     table = spark.createDataFrame(cases, "a long, n long, l long, r long")
