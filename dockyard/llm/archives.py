@@ -15,6 +15,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs
@@ -169,13 +170,9 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         store.create_dir(path, recursive=True)
         while (first := next(records, None)) is not None:
             name = f"{uuid.uuid4().hex}.warc.zst"
-
-            def rest(first: bytes = first) -> Iterator[bytes]:
-                yield first
-                yield from records
-
             with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-                for piece in _archive(rest(), archive_bytes):
+                # Unlike a generator around them, a chain leaves the records open for the next archive.
+                for piece in _archive(chain([first], records), archive_bytes):
                     out.write(piece)
             yield pa.RecordBatch.from_arrays([pa.array([name])], names=["name"])
 

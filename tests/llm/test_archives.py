@@ -28,6 +28,14 @@ def test_round_trip_with_revisits(spark, tmp_path):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if i == first else ("revisit", first))
 
 
+def test_a_task_fills_several_archives(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("concat('urn:', id) record_id", "'u' uri", "cast(sha2(string(id), 512) AS binary) payload", "string(null) refers_to")
+    names = archives.write_archives(rows, str(tmp_path / "out"), archive_bytes=20_000)
+    got = archives.read_archives(spark, str(tmp_path / "out"), names)
+    assert names.count() > 3
+    assert sorted(r.record_id for r in got.collect()) == sorted(f"urn:{i}" for i in range(1000))
+
+
 def test_small_payloads_need_not_refer(spark):
     got = {r.page_id: r.refers_to for r in archives.with_revisits(pages(spark), least=5).collect()}
     assert got[900] is None and got[901] is None and got[902] == 903
