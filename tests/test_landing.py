@@ -9,6 +9,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from dockyard import schemas
@@ -148,6 +149,15 @@ def test_bike_share_report_matches_python(spark, folder):
     assert order == sorted(order)
 
 
+def test_merge_moves_readings_once(spark, capsys):
+    hist = spark.createDataFrame([], "station_id int, bikes_available int, docks_available int, time timestamp")
+    landed = hist.select("*", F.lit("a.csv").alias("path"), F.lit(1).cast("long").alias("line_no"))
+    landing.merge_status_history(hist.repartition(3), landed).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert "SortAggregate" not in plan
+
+
 def test_merge_rewrites_only_touched_months(spark, scratch):
     utc = dt.timezone.utc
     hist = spark.createDataFrame(
