@@ -97,6 +97,16 @@ def test_metric_feed_laws(spark, sf0001):
     assert all(json.loads(bytes(r.message)) == {"event_time": r.event_time, "value": r.value} for r in sent)
 
 
+def test_batches_of_an_unpaced_feed_grow_with_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feeds, "UNPACED_BATCHES", 4)
+    made_up = "timestamp_seconds(id) timestamp", "'t' topic", "0 partition", "id offset"
+    spark.range(1000).selectExpr(*made_up).write.parquet(f"{scratch}/topic_messages.parquet")
+    root = f"{scratch}/feed"
+    sent = feeds.metric_feed_publish(spark, scratch, ticks_per_batch=10, root=root)
+    assert sorted(r.tick for r in sent.collect()) == list(range(1000))
+    assert len(os.listdir(f"{root}/topic=TestTopic1")) <= 5
+
+
 def test_envelope_files_ingested_once_across_restarts(spark, scratch):
     land = os.path.join(scratch, "landing")
     os.makedirs(land)
