@@ -18,6 +18,8 @@ from dockyard.plans.trips import distinct_trips
 from dockyard.sources import tables
 
 _ORDER = ["time", "bikes_available", "docks_available"]
+#: Readings that one task puts in order, about. Larger tables get more tasks, not larger ones.
+READINGS_PER_TASK = 250_000
 
 
 def distinct_readings(status: DataFrame) -> DataFrame:
@@ -77,12 +79,21 @@ def _sequenced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct complete readings, hash-partitioned by (station, hour) in a ``_bucket`` column.
 
     The hour is a function of the time, so deduplicating after this partitioning is exact,
-    and the per-(station, hour) windows that follow reuse it: the readings move once.
+    and the per-(station, hour) windows that follow reuse it: the readings move once. The
+    number of partitions follows the number of readings, as Spark would otherwise merge
+    partitions until there is one for each core, however large.
     """
-    complete = tables.station_status(spark, tables_dir).where(
+    status = tables.station_status(spark, tables_dir)
+    parts = max(status.count() // READINGS_PER_TASK, 1)
+    if parts > spark.sparkContext.defaultParallelism:
+        parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        place = [parts, "station_id", "_bucket"]
+    else:
+        place = ["station_id", "_bucket"]
+    complete = status.where(
         F.col("station_id").isNotNull() & F.col("time").isNotNull() & F.col("bikes_available").isNotNull()
     )
-    return complete.withColumn("_bucket", tp.hour_number("time")).repartition("station_id", "_bucket").dropDuplicates()
+    return complete.withColumn("_bucket", tp.hour_number("time")).repartition(*place).dropDuplicates()
 
 
 def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:

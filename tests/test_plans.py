@@ -63,3 +63,9 @@ def test_sql_forms_push_the_bound_period_into_the_scan(spark, folder):
     for df in (availability.status_in_period_sql(spark, folder), availability.hourly_availability_sql(spark, folder)):
         plan = plan_text(df)
         assert "GreaterThanOrEqual(time" in plan and "LessThan(time" in plan
+
+
+def test_larger_tables_are_ordered_by_more_tasks(spark, folder, monkeypatch):
+    rows = status.tables.station_status(spark, folder).count()
+    monkeypatch.setattr(status, "READINGS_PER_TASK", rows // 40)
+    assert status._sequenced_readings(spark, folder).rdd.getNumPartitions() >= 40
