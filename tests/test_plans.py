@@ -69,3 +69,9 @@ def test_larger_tables_are_ordered_by_more_tasks(spark, folder, monkeypatch):
     rows = status.tables.station_status(spark, folder).count()
     monkeypatch.setattr(status, "READINGS_PER_TASK", rows // 40)
     assert status._sequenced_readings(spark, folder).rdd.getNumPartitions() >= 40
+
+
+def test_jumps_are_the_same_over_more_tasks(spark, folder, monkeypatch):
+    before = status.rebalancing_jumps(spark, folder).collect()
+    monkeypatch.setattr(status, "READINGS_PER_TASK", 200)
+    assert sorted(status.rebalancing_jumps(spark, folder).collect()) == sorted(before)
