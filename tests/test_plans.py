@@ -75,3 +75,11 @@ def test_jumps_are_the_same_over_more_tasks(spark, folder, monkeypatch):
     before = status.rebalancing_jumps(spark, folder).collect()
     monkeypatch.setattr(status, "READINGS_PER_TASK", 200)
     assert sorted(status.rebalancing_jumps(spark, folder).collect()) == sorted(before)
+
+
+def test_dock_utilisation_is_the_same_over_more_tasks(spark, folder, monkeypatch):
+    before = {r.station_id: r[1:] for r in status.station_dock_utilisation(spark, folder).collect()}
+    monkeypatch.setattr(status, "READINGS_PER_TASK", 200)
+    after = {r.station_id: r[1:] for r in status.station_dock_utilisation(spark, folder).collect()}
+    assert after.keys() == before.keys()
+    assert all(a == pytest.approx(b) for k in before for a, b in zip(after[k], before[k]))
