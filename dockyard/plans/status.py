@@ -20,6 +20,8 @@ from dockyard.sources import tables
 _ORDER = ["time", "bikes_available", "docks_available"]
 #: Readings that one task puts in order, about. Larger tables get more tasks, not larger ones.
 READINGS_PER_TASK = 250_000
+#: Readings of one task (about 1 GB) before there are more tasks than Spark writes to directly.
+MOST_READINGS_PER_TASK = 4_000_000
 
 
 def distinct_readings(status: DataFrame) -> DataFrame:
@@ -82,9 +84,15 @@ def _sequenced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the per-(station, hour) windows that follow reuse it: the readings move once. The
     number of partitions follows the number of readings, as Spark would otherwise merge
     partitions until there is one for each core, however large.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task that reads the table
+    writes its rows straight to them. With more it gathers all its rows in memory first, and
+    readings take 20 times their size in Parquet there, so partitions are filled up before that.
     """
     status = tables.station_status(spark, tables_dir)
-    parts = max(status.count() // READINGS_PER_TASK, 1)
+    readings = status.count()
+    direct = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    parts = max(min(readings // READINGS_PER_TASK, direct), readings // MOST_READINGS_PER_TASK, 1)
     if parts > spark.sparkContext.defaultParallelism:
         parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
         place = [parts, "station_id", "_bucket"]

@@ -71,6 +71,14 @@ def test_larger_tables_are_ordered_by_more_tasks(spark, folder, monkeypatch):
     assert status._sequenced_readings(spark, folder).rdd.getNumPartitions() >= 40
 
 
+def test_ordering_tasks_are_filled_before_readers_must_gather_their_rows(spark, folder, monkeypatch):
+    rows = status.tables.station_status(spark, folder).count()
+    monkeypatch.setattr(status, "READINGS_PER_TASK", rows // 400)
+    assert status._sequenced_readings(spark, folder).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(status, "MOST_READINGS_PER_TASK", rows // 300)
+    assert status._sequenced_readings(spark, folder).rdd.getNumPartitions() >= 300
+
+
 def test_jumps_are_the_same_over_more_tasks(spark, folder, monkeypatch):
     before = status.rebalancing_jumps(spark, folder).collect()
     monkeypatch.setattr(status, "READINGS_PER_TASK", 200)
