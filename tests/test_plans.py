@@ -1,6 +1,7 @@
 """The physical plans have the shape the jobs rely on at scale."""
 
 import os
+import re
 
 import pytest
 
@@ -91,3 +92,10 @@ def test_dock_utilisation_is_the_same_over_more_tasks(spark, folder, monkeypatch
     after = {r.station_id: r[1:] for r in status.station_dock_utilisation(spark, folder).collect()}
     assert after.keys() == before.keys()
     assert all(a == pytest.approx(b) for k in before for a, b in zip(after[k], before[k]))
+
+
+def test_dock_utilisation_reads_without_gathering_rows(spark, folder, monkeypatch):
+    rows = status.tables.station_status(spark, folder).count()
+    monkeypatch.setattr(status, "READINGS_PER_TASK", rows // 400)
+    plan = plan_text(status.station_dock_utilisation(spark, folder))
+    assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)) == {"200"}
