@@ -15,7 +15,9 @@ The bucket expression must be non-decreasing along the order. Passing ``bucket=N
 uses a ``_bucket`` column the input already has (for example one it was partitioned
 on), so no new shuffle is needed. The edge table has
 keys x buckets rows, which is small next to the data; Spark broadcasts it when
-its measured size allows and shuffles it otherwise.
+its measured size allows and shuffles it otherwise. Input that was hashed into a set
+number of partitions by key and ``_bucket`` says so with ``partitions``: the edges are then
+dealt the same way, and the data stays in place even if Spark's own shuffles have more.
 """
 
 from __future__ import annotations
@@ -48,6 +50,11 @@ def _chunk_window(key: Sequence[str], order: Sequence[str]) -> Window:
     return Window.partitionBy(*key, _B).orderBy(*order)
 
 
+def _dealt_alike(edges: DataFrame, key: Sequence[str], partitions: int | None) -> DataFrame:
+    """Deal edges like data hashed into ``partitions`` by key and bucket; without a number Spark decides."""
+    return edges.repartition(partitions, *key, _B) if partitions else edges
+
+
 def _with_chunk_ends(data: DataFrame, w: Window) -> DataFrame:
     """Flag the first and last row of every (key, bucket) chunk."""
     return data.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
@@ -63,6 +70,7 @@ def neighbours(
     prev_cols: Sequence[str] = (),
     next_cols: Sequence[str] = (),
     keep_bucket: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` / ``next_<c>`` and ``has_prev`` / ``has_next`` along ``order`` per ``key``.
 
@@ -93,7 +101,7 @@ def neighbours(
     edges = edges.select(
         *key, _B, F.lag("_tail").over(wk).alias("_prev_tail"), F.lead("_head").over(wk).alias("_next_head")
     )
-    out = data.join(edges, key + [_B], "left")
+    out = data.join(_dealt_alike(edges, key, partitions), key + [_B], "left")
     first, last = F.col("_first"), F.col("_last")
     cols = _kept(df, keep_bucket)
     for c in prev_cols:
@@ -135,7 +143,13 @@ def prior_max(
 
 
 def prior_count(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column | None, predicate: Column, out: str
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    bucket: Column | None,
+    predicate: Column,
+    out: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = number of rows strictly before each row (per key) where ``predicate`` holds."""
     key = list(key)
@@ -145,7 +159,7 @@ def prior_count(
     wk = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     edges = data.groupBy(*key, _B).agg(F.sum("_hit").alias("_hits")).select(*key, _B, F.sum("_hits").over(wk).alias("_carry"))
     data = data.withColumn("_upto", F.sum("_hit").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    res = data.join(edges, key + [_B], "left")
+    res = data.join(_dealt_alike(edges, key, partitions), key + [_B], "left")
     before = F.col("_upto") - F.col("_hit") + F.coalesce(F.col("_carry"), F.lit(0))
     return res.select(*_kept(df, False), before.alias(out))
 

@@ -77,41 +77,50 @@ def station_stockout_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _sequenced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct complete readings, hash-partitioned by (station, hour) in a ``_bucket`` column.
+def _ordering_partitions(spark: SparkSession, tables_dir: str) -> int:
+    """Partitions in which readings are put in order; 0 leaves the number to Spark.
 
-    The hour is a function of the time, so deduplicating after this partitioning is exact,
-    and the per-(station, hour) windows that follow reuse it: the readings move once. The
-    number of partitions follows the number of readings, as Spark would otherwise merge
-    partitions until there is one for each core, however large.
+    It follows the number of readings, as Spark would otherwise merge partitions until there is
+    one for each core, however large.
 
     Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task that reads the table
     writes its rows straight to them. With more it gathers all its rows in memory first, and
-    readings take 20 times their size in Parquet there, so partitions are filled up before that.
+    readings take 20 times their size in Parquet there, so partitions are filled up before that,
+    whatever ``spark.sql.shuffle.partitions`` says.
     """
-    status = tables.station_status(spark, tables_dir)
-    readings = status.count()
+    readings = tables.station_status(spark, tables_dir).count()
     direct = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    parts = max(min(readings // READINGS_PER_TASK, direct), readings // MOST_READINGS_PER_TASK, 1)
-    if parts > spark.sparkContext.defaultParallelism:
-        parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        place = [parts, "station_id", "_bucket"]
-    else:
-        place = ["station_id", "_bucket"]
-    complete = status.where(
+    parts = max(min(readings // READINGS_PER_TASK, direct), readings // MOST_READINGS_PER_TASK)
+    return parts if parts > spark.sparkContext.defaultParallelism else 0
+
+
+def _sequenced_readings(spark: SparkSession, tables_dir: str, parts: int | None = None) -> DataFrame:
+    """Distinct complete readings, hash-partitioned by (station, hour) in a ``_bucket`` column.
+
+    The hour is a function of the time, so deduplicating after this partitioning is exact,
+    and the per-(station, hour) windows that follow reuse it: the readings move once.
+    ``parts`` is their number of partitions, by default that of :func:`_ordering_partitions`.
+    """
+    if parts is None:
+        parts = _ordering_partitions(spark, tables_dir)
+    place = [parts] if parts else []
+    complete = tables.station_status(spark, tables_dir).where(
         F.col("station_id").isNotNull() & F.col("time").isNotNull() & F.col("bikes_available").isNotNull()
     )
-    return complete.withColumn("_bucket", tp.hour_number("time")).repartition(*place).dropDuplicates()
+    hourly = complete.withColumn("_bucket", tp.hour_number("time"))
+    return hourly.repartition(*place, "station_id", "_bucket").dropDuplicates()
 
 
 def rebalancing_jumps(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
     """Consecutive readings of a station whose bike count changed by at least ``threshold``."""
+    parts = _ordering_partitions(spark, tables_dir)
     seq = neighbours(
-        _sequenced_readings(spark, tables_dir),
+        _sequenced_readings(spark, tables_dir, parts),
         key=["station_id"],
         order=_ORDER,
         bucket=None,
         prev_cols=["time", "bikes_available"],
+        partitions=parts,
     )
     change = F.col("bikes_available") - F.col("prev_bikes_available")
     return seq.where(F.col("has_prev") & (F.abs(change) >= threshold)).select(
@@ -132,8 +141,9 @@ def station_stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame
     reading that ends the run (it is the first one counted after them), so one grouped
     aggregate yields every run with its recovery time.
     """
-    readings = _sequenced_readings(spark, tables_dir)
-    numbered = prior_count(readings, ["station_id"], _ORDER, None, F.col("bikes_available") != 0, "_run")
+    parts = _ordering_partitions(spark, tables_dir)
+    readings = _sequenced_readings(spark, tables_dir, parts)
+    numbered = prior_count(readings, ["station_id"], _ORDER, None, F.col("bikes_available") != 0, "_run", parts)
     empty = F.col("bikes_available") == 0
     runs = numbered.groupBy("station_id", "_run").agg(
         F.count_if(empty).alias("readings"),
@@ -390,12 +400,14 @@ def station_dock_utilisation(spark: SparkSession, tables_dir: str, max_gap_secon
     reading, for at most ``max_gap_seconds`` (a longer silence is not evidence of the
     state). A reading is empty when no bike is available and full when no dock is free.
     """
+    parts = _ordering_partitions(spark, tables_dir)
     seq = neighbours(
-        _sequenced_readings(spark, tables_dir),
+        _sequenced_readings(spark, tables_dir, parts),
         key=["station_id"],
         order=_ORDER,
         bucket=None,
         next_cols=["time"],
+        partitions=parts,
     )
     span = F.least(
         (F.unix_micros("next_time") - F.unix_micros("time")) / 1_000_000.0, F.lit(float(max_gap_seconds))

@@ -99,3 +99,28 @@ def test_dock_utilisation_reads_without_gathering_rows(spark, folder, monkeypatc
     monkeypatch.setattr(status, "READINGS_PER_TASK", rows // 400)
     plan = plan_text(status.station_dock_utilisation(spark, folder))
     assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)) == {"200"}
+
+
+@pytest.mark.parametrize(
+    "query", [status.station_dock_utilisation, status.rebalancing_jumps, status.station_stockout_episodes]
+)
+def test_readings_move_once_however_many_shuffle_partitions_are_set(spark, scratch, monkeypatch, query):
+    spark.range(400).selectExpr(
+        "int(id % 2) AS station_id",
+        "int(id * 7 % 11) AS bikes_available",
+        "int(id % 5) AS docks_available",
+        "timestamp_seconds(1409529600 + id * 1000) AS time",
+    ).write.parquet(f"{scratch}/station_status.parquet")
+    before = sorted(query(spark, scratch).collect())
+    monkeypatch.setattr(status, "READINGS_PER_TASK", 10)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        found = query(spark, scratch)
+        by_hour = re.findall(r"hashpartitioning\(station_id#\d+, _bucket#\w+, (\d+)\), (\w+)", plan_text(found))
+        after = sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert set(by_hour) == {("40", "REPARTITION_BY_NUM")}
+    assert [r[0] for r in after] == [r[0] for r in before] and len(before) > 0
+    assert all(x == pytest.approx(y) if isinstance(y, float) else x == y for a, b in zip(after, before) for x, y in zip(a, b))
